@@ -1,0 +1,30 @@
+"""Broadcast decisions backed by a size check.
+
+A side is broadcast only when the optimizer's size estimate of its plan is
+under a bound; otherwise the join is left to the planner (sort-merge or
+shuffled hash, revised at run time by adaptive execution). The estimate comes
+from file sizes and column widths, and is an upper bound for plans that only
+filter, project or aggregate a scan, so the check costs no Spark job.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Largest estimated size, in bytes, that is broadcast explicitly.
+BROADCAST_LIMIT = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    stats = df._jdf.queryExecution().optimizedPlan().stats()
+    return int(str(stats.sizeInBytes()))
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when its estimated size is below ``limit``, else ``df`` unchanged."""
+    try:
+        size = estimated_bytes(df)
+    except Exception:
+        return df
+    return F.broadcast(df) if size <= limit else df

@@ -58,15 +58,28 @@ def read_table(spark: SparkSession, source: str | JdbcSource, table: str) -> Dat
     return spark.read.schema(schema).parquet(table_path(source, table))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def read_stream(
     spark: SparkSession, root: str, table: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The table's files as a stream, in file order, with the declared schema."""
+    """The table's files as a stream, in file order, with the declared schema.
+
+    A table stored as a folder streams its files as they land; an export that
+    keeps the table as one file streams that file from the export folder.
+    """
     reader = spark.readStream.schema(TABLES[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(root, table)
-    return reader.parquet(path)
+    if is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(root)
 
 
 def live(df: DataFrame) -> DataFrame:

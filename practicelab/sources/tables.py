@@ -78,7 +78,7 @@ def read_stream(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(root, table)
     if is_dir(spark, path):
-        return reader.parquet(path)
+        return reader.option("recursiveFileLookup", "true").parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(root)
 
 

@@ -94,37 +94,41 @@ def content_recommend_rows(submissions: DataFrame, questions: DataFrame, k: int
     return TG.top_k_candidates(weights, TG.question_tagsets(questions), solved, k, "contentScore")
 
 
-def recommender_diagnostics(submissions: DataFrame, questions: DataFrame) -> DataFrame:
-    """The tag job's counts as one ``metric, userId, value`` table."""
-    outs = O.attempt_outcomes(submissions)
-    failed = O.failed_attempts(outs)
-    qtags = TG.question_tags(questions)
-    weights = TG.error_tag_weights(failed, qtags)
-    tagsets = TG.question_tagsets(questions)
-    set_scores = TG.score_tagsets(weights, tagsets)
+def diagnostics_from(
+    outcomes: DataFrame, questions: DataFrame, weights: DataFrame, tagsets: DataFrame, ranked: DataFrame
+) -> DataFrame:
+    """The tag job's counts as one ``metric, userId, value`` table, from the job's own intermediates.
+
+    A user has a candidate when one of the user's weighted tags occurs in some
+    tag set; a user keeps a candidate after exclusion exactly when the ranked
+    output holds a row for the user (rank 1 always survives the cut).
+    """
     null_user = F.lit(None).cast("long").alias("userId")
-    failed_n = failed.agg(F.count(F.lit(1)).alias("value")).select(F.lit("failed_attempts").alias("metric"), null_user, "value")
-    q_n = questions.agg(F.count(F.lit(1)).alias("value")).select(F.lit("questions").alias("metric"), null_user, "value")
+
+    def total(df: DataFrame, metric: str) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias("value")).select(F.lit(metric).alias("metric"), null_user, "value")
+
     per_user = weights.groupBy("userId").agg(F.count_distinct("tag").alias("value")).select(
         F.lit("tags_per_user").alias("metric"), "userId", "value"
     )
-    with_cand = set_scores.select("userId").distinct()
-    users_cand = with_cand.agg(F.count(F.lit(1)).alias("value")).select(
-        F.lit("users_with_candidates").alias("metric"), null_user, "value"
-    )
-    # A user keeps a candidate unless every question of every scored set is solved.
-    solved = O.solved_keys(outs, strict=False)
-    sizes = tagsets.groupBy("tagset").agg(F.count(F.lit(1)).alias("size"))
-    solved_in = solved.join(tagsets, "questionId").groupBy("userId", "tagset").agg(F.count(F.lit(1)).alias("s"))
-    remaining = (
-        set_scores.join(sizes, "tagset").join(solved_in, ["userId", "tagset"], "left")
-        .filter(F.col("size") > F.coalesce("s", F.lit(0)))
-        .select("userId").distinct()
-    )
-    users_after = remaining.agg(F.count(F.lit(1)).alias("value")).select(
-        F.lit("users_after_exclusion").alias("metric"), null_user, "value"
+    set_tags = tagsets.select(F.explode("tagset").alias("tag")).distinct()
+    with_cand = weights.join(set_tags, "tag", "left_semi").select("userId").distinct()
+    return (
+        total(O.failed_attempts(outcomes), "failed_attempts")
+        .unionByName(total(questions, "questions"))
+        .unionByName(per_user)
+        .unionByName(total(with_cand, "users_with_candidates"))
+        .unionByName(total(ranked.select("userId").distinct(), "users_after_exclusion"))
     )
-    return failed_n.unionByName(q_n).unionByName(per_user).unionByName(users_cand).unionByName(users_after)
+
+
+def recommender_diagnostics(submissions: DataFrame, questions: DataFrame) -> DataFrame:
+    """The tag job's counts: failures, questions, weighted tags per user, users before and after exclusion."""
+    outs = O.attempt_outcomes(submissions)
+    weights = TG.error_tag_weights(O.failed_attempts(outs), TG.question_tags(questions))
+    tagsets = TG.question_tagsets(questions)
+    ranked = TG.top_k_candidates(weights, tagsets, O.solved_keys(outs, strict=False), 10, "matchScore")
+    return diagnostics_from(outs, questions, weights, tagsets, ranked)
 
 
 def content_recommend(spark: SparkSession, root: str) -> DataFrame:
@@ -167,16 +171,24 @@ def run_tag_recommend_job(
 ) -> dict[str, str]:
     """The nightly tag job: rank, publish the lists, write the diagnostics.
 
-    The ranked rows are written once and everything else is derived from that
-    written table, so the expensive scoring runs a single time. Returns the
-    paths written.
+    Outcomes and weights are written once and every later stage reads them,
+    so scoring runs a single time and the diagnostics come from the same
+    intermediates. Returns the paths written.
     """
     run_dir = run_dir or new_run_dir(spark, "tag_recommend_job")
     subs, qs = _inputs(spark, root)
-    ranked_path = write_table(tag_recommend(subs, qs), f"{run_dir}/ranked")
+    outs = spark.read.parquet(write_table(O.attempt_outcomes(subs), f"{run_dir}/outcomes"))
+    weights = spark.read.parquet(
+        write_table(TG.error_tag_weights(O.failed_attempts(outs), TG.question_tags(qs)), f"{run_dir}/weights")
+    )
+    tagsets = TG.question_tagsets(qs)
+    ranked_path = write_table(
+        TG.top_k_candidates(weights, tagsets, O.solved_keys(outs, strict=False), 10, "matchScore"),
+        f"{run_dir}/ranked",
+    )
     ranked = spark.read.parquet(ranked_path)
     published = publish(tag_lists(ranked), target or f"{run_dir}/tag_recommendations")
-    diag = write_table(recommender_diagnostics(subs, qs), f"{run_dir}/diagnostics")
+    diag = write_table(diagnostics_from(outs, qs, weights, tagsets, ranked), f"{run_dir}/diagnostics")
     return {"ranked": ranked_path, "published": published, "diagnostics": diag}
 
 

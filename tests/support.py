@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+import decimal as _decimal
 import math
+import os
 
 import duckdb
-import pandas as pd
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every table of ``root`` as a view of its name."""
-    import os
-
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for name in os.listdir(root):
@@ -25,36 +25,43 @@ def _cell(v):
         return None
     if isinstance(v, dict):
         return tuple(sorted((k, _cell(x)) for k, x in v.items()))
-    if hasattr(v, "__len__") and not isinstance(v, (str, bytes)):
+    if hasattr(v, "asDict"):
+        return tuple(_cell(x) for x in v)
+    if isinstance(v, (list, tuple)):
         return tuple(_cell(x) for x in v)
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    if hasattr(v, "item"):
-        return _cell(v.item())
     if isinstance(v, float):
+        if math.isnan(v):
+            return None
         return int(v) if v.is_integer() else round(v, 6)
-    if isinstance(v, pd.Timestamp):
-        return v.tz_convert("UTC").isoformat() if v.tzinfo else v.tz_localize("UTC").isoformat()
+    if isinstance(v, _dt.datetime):
+        if v.tzinfo is None:
+            v = v.replace(tzinfo=_dt.timezone.utc)
+        return v.astimezone(_dt.timezone.utc).isoformat()
+    if isinstance(v, _decimal.Decimal):
+        return _cell(float(v))
     return v
 
 
-def rows(df: pd.DataFrame) -> list[tuple]:
+def rows(values) -> list[tuple]:
     """Order-insensitive, type-normalised rows of a result."""
-    out = [tuple(_cell(v) for v in r) for r in df.itertuples(index=False, name=None)]
-    return sorted(out, key=repr)
+    return sorted((tuple(_cell(v) for v in r) for r in values), key=repr)
 
 
-def assert_same(spark_df, duck_df: pd.DataFrame) -> None:
-    s = spark_df.toPandas()
-    assert list(s.columns) == list(duck_df.columns)
-    left, right = rows(s), rows(duck_df[list(s.columns)])
+def assert_same(spark_df, expected: tuple[list[str], list[tuple]]) -> None:
+    names, values = expected
+    assert spark_df.columns == names
+    left, right = rows(spark_df.collect()), rows(values)
     assert len(left) == len(right)
-    diff = [r for r in left if r not in set(right)][:5]
+    missing = set(right)
+    diff = [r for r in left if r not in missing][:5]
     assert left == right, f"first differing rows: {diff}"
 
 
+def run_sql(con, sql: str) -> tuple[list[str], list[tuple]]:
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, cur.fetchall()
+
+
 def close(a: float, b: float, tol: float = 1e-9) -> bool:
     return math.isclose(a, b, rel_tol=tol, abs_tol=tol)

@@ -123,3 +123,37 @@ def execution_reply_summary(executions: DataFrame, submissions: DataFrame, intak
         (F.col("distinctReplies") > 1).alias("conflicting"),
         F.coalesce("known", F.lit(False)).alias("known"),
     )
+
+
+def stale_counters(questions: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Questions whose stored counters differ from the recomputed ones, with both values.
+
+    Sizes a counter refresh before it rewrites the catalogue.
+    """
+    fresh = question_counters(questions, submissions)
+    stored = questions.select("id", F.col("submitNum").alias("storedSubmitNum"),
+                              F.col("acceptedNum").alias("storedAcceptedNum"))
+    return stored.join(fresh, "id").filter(
+        ~F.col("storedSubmitNum").eqNullSafe(F.col("submitNum"))
+        | ~F.col("storedAcceptedNum").eqNullSafe(F.col("acceptedNum"))
+    ).select("id", "storedSubmitNum", "submitNum", "storedAcceptedNum", "acceptedNum")
+
+
+def reply_latency_by_language(submissions: DataFrame, executions: DataFrame, deadline_seconds: int = 5) -> DataFrame:
+    """Per language: live submissions with a reply, and the seconds from submission to first reply.
+
+    ``replied, avgLatency, maxLatency, late`` where ``late`` counts first replies
+    after the delayed-check deadline. Replies are reduced to one first time per
+    submission before the join.
+    """
+    first = executions.groupBy("submissionId").agg(F.min("replyTime").alias("firstReply"))
+    latency = F.unix_micros("firstReply") - F.unix_micros("createTime")
+    j = submissions.filter(F.col("isDelete") == 0).select(
+        F.col("id").alias("submissionId"), "language", "createTime"
+    ).join(first, "submissionId").withColumn("latency", latency / 1e6)
+    return j.groupBy("language").agg(
+        F.count(F.lit(1)).alias("replied"),
+        F.avg("latency").alias("avgLatency"),
+        F.max("latency").alias("maxLatency"),
+        F.count_if(F.col("latency") > deadline_seconds).alias("late"),
+    )

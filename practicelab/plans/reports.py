@@ -210,3 +210,15 @@ def run_soft_delete_questions(spark: SparkSession, root: str, run_dir: str | Non
 def soft_delete_questions(spark: SparkSession, root: str) -> DataFrame:
     """Runs the delete job and returns ``id, isDelete`` of the new snapshot."""
     return spark.read.parquet(run_soft_delete_questions(spark, root)["question"]).select("id", "isDelete")
+
+
+def stale_counters(spark: SparkSession, root: str) -> DataFrame:
+    """Questions whose stored submission or acceptance counters are out of date, with both values."""
+    qs, subs = _t(spark, root, "question", "question_submit")
+    return R.stale_counters(qs, subs)
+
+
+def reply_latency_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """Per language: replied live submissions, mean and worst seconds to the first reply, late replies."""
+    subs, ex = _t(spark, root, "question_submit", "judge_execution")
+    return R.reply_latency_by_language(subs, ex)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from practicelab.operators import als as A
 from practicelab.operators import lists as L
 from practicelab.operators import outcomes as O
-from practicelab.plans.recommend import content_recommend_rows
+from practicelab.plans.recommend import content_from_outcomes
 from practicelab.sources.publish import new_run_dir, publish, write_table
 from practicelab.sources.tables import read_table
 
@@ -73,9 +73,7 @@ def run_hybrid_recommend_job(
     fm = _model(spark, outs, run_dir)
     als_path = write_table(A.recommend(fm, 10), f"{run_dir}/als")
     qs = read_table(spark, root, "question")
-    content_path = write_table(
-        content_recommend_rows(read_table(spark, root, "question_submit"), qs), f"{run_dir}/content"
-    )
+    content_path = write_table(content_from_outcomes(outs, qs), f"{run_dir}/content")
     blended = L.top_positions(
         L.blend_max(spark.read.parquet(als_path), spark.read.parquet(content_path)), "finalScore", 10
     ).select("userId", "questionId", "finalScore", F.col("position").cast("int").alias("position"))

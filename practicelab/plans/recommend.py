@@ -63,9 +63,9 @@ def signed_tag_weights(spark: SparkSession, root: str) -> DataFrame:
 def tag_candidate_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every (user, question) sharing a weighted tag, with its match score and a solved flag."""
     subs, qs = _inputs(spark, root)
-    outs = O.attempt_outcomes(subs)
-    weights = TG.error_tag_weights(O.failed_attempts(outs), TG.question_tags(qs))
-    solved = O.solved_keys(outs, strict=False).withColumn("solved", F.lit(True))
+    pairs = TG.materialised_pair_stats(O.attempt_outcomes(subs))
+    weights = TG.weights_from(pairs, TG.question_tags(qs), signed=False)
+    solved = TG.solved_from(pairs, strict=False).withColumn("solved", F.lit(True))
     return (
         TG.all_candidates(weights, TG.question_tagsets(qs))
         .join(solved, ["userId", "questionId"], "left")
@@ -80,22 +80,25 @@ def tag_recommend(submissions: DataFrame, questions: DataFrame, k: int = 10) ->
     Weights are ln(1 + failed attempts) per tag; solved pairs (lenient success)
     are removed before ranking; ties share a rank.
     """
-    outs = O.attempt_outcomes(submissions)
-    weights = TG.error_tag_weights(O.failed_attempts(outs), TG.question_tags(questions))
-    solved = O.solved_keys(outs, strict=False)
-    return TG.top_k_candidates(weights, TG.question_tagsets(questions), solved, k, "matchScore")
+    pairs = TG.materialised_pair_stats(O.attempt_outcomes(submissions))
+    weights = TG.weights_from(pairs, TG.question_tags(questions), signed=False)
+    return TG.top_k_candidates(weights, TG.question_tagsets(questions), TG.solved_from(pairs, False), k, "matchScore")
 
 
 def content_recommend_rows(submissions: DataFrame, questions: DataFrame, k: int = 10) -> DataFrame:
     """``userId, questionId, contentScore, rank`` from signed tag weights; strict solves removed."""
-    outs = O.attempt_outcomes(submissions)
-    weights = TG.signed_tag_weights(outs, TG.question_tags(questions))
-    solved = O.solved_keys(outs, strict=True)
-    return TG.top_k_candidates(weights, TG.question_tagsets(questions), solved, k, "contentScore")
+    return content_from_outcomes(O.attempt_outcomes(submissions), questions, k)
+
+
+def content_from_outcomes(outcomes: DataFrame, questions: DataFrame, k: int = 10) -> DataFrame:
+    """Content picks from already derived outcomes (see :func:`content_recommend_rows`)."""
+    pairs = TG.materialised_pair_stats(outcomes)
+    weights = TG.weights_from(pairs, TG.question_tags(questions), signed=True)
+    return TG.top_k_candidates(weights, TG.question_tagsets(questions), TG.solved_from(pairs, True), k, "contentScore")
 
 
 def diagnostics_from(
-    outcomes: DataFrame, questions: DataFrame, weights: DataFrame, tagsets: DataFrame, ranked: DataFrame
+    pairs: DataFrame, questions: DataFrame, weights: DataFrame, tagsets: DataFrame, ranked: DataFrame
 ) -> DataFrame:
     """The tag job's counts as one ``metric, userId, value`` table, from the job's own intermediates.
 
@@ -113,8 +116,11 @@ def diagnostics_from(
     )
     set_tags = tagsets.select(F.explode("tagset").alias("tag")).distinct()
     with_cand = weights.join(set_tags, "tag", "left_semi").select("userId").distinct()
+    failed = pairs.agg(F.coalesce(F.sum("failed"), F.lit(0)).cast("long").alias("value")).select(
+        F.lit("failed_attempts").alias("metric"), null_user, "value"
+    )
     return (
-        total(O.failed_attempts(outcomes), "failed_attempts")
+        failed
         .unionByName(total(questions, "questions"))
         .unionByName(per_user)
         .unionByName(total(with_cand, "users_with_candidates"))
@@ -124,11 +130,11 @@ def diagnostics_from(
 
 def recommender_diagnostics(submissions: DataFrame, questions: DataFrame) -> DataFrame:
     """The tag job's counts: failures, questions, weighted tags per user, users before and after exclusion."""
-    outs = O.attempt_outcomes(submissions)
-    weights = TG.error_tag_weights(O.failed_attempts(outs), TG.question_tags(questions))
+    pairs = TG.materialised_pair_stats(O.attempt_outcomes(submissions))
+    weights = TG.weights_from(pairs, TG.question_tags(questions), signed=False)
     tagsets = TG.question_tagsets(questions)
-    ranked = TG.top_k_candidates(weights, tagsets, O.solved_keys(outs, strict=False), 10, "matchScore")
-    return diagnostics_from(outs, questions, weights, tagsets, ranked)
+    ranked = TG.top_k_candidates(weights, tagsets, TG.solved_from(pairs, False), 10, "matchScore")
+    return diagnostics_from(pairs, questions, weights, tagsets, ranked)
 
 
 def content_recommend(spark: SparkSession, root: str) -> DataFrame:
@@ -171,24 +177,23 @@ def run_tag_recommend_job(
 ) -> dict[str, str]:
     """The nightly tag job: rank, publish the lists, write the diagnostics.
 
-    Outcomes and weights are written once and every later stage reads them,
-    so scoring runs a single time and the diagnostics come from the same
-    intermediates. Returns the paths written.
+    The per-(user, question) statistics are written once (one scan of the
+    submissions) and every later stage reads them, so scoring runs a single
+    time and the diagnostics come from the same intermediates. Returns the
+    paths written.
     """
     run_dir = run_dir or new_run_dir(spark, "tag_recommend_job")
     subs, qs = _inputs(spark, root)
-    outs = spark.read.parquet(write_table(O.attempt_outcomes(subs), f"{run_dir}/outcomes"))
-    weights = spark.read.parquet(
-        write_table(TG.error_tag_weights(O.failed_attempts(outs), TG.question_tags(qs)), f"{run_dir}/weights")
-    )
+    pairs = spark.read.parquet(write_table(TG.pair_stats(O.attempt_outcomes(subs)), f"{run_dir}/pairs"))
+    weights = TG.weights_from(pairs, TG.question_tags(qs), signed=False)
     tagsets = TG.question_tagsets(qs)
     ranked_path = write_table(
-        TG.top_k_candidates(weights, tagsets, O.solved_keys(outs, strict=False), 10, "matchScore"),
+        TG.top_k_candidates(weights, tagsets, TG.solved_from(pairs, False), 10, "matchScore"),
         f"{run_dir}/ranked",
     )
     ranked = spark.read.parquet(ranked_path)
     published = publish(tag_lists(ranked), target or f"{run_dir}/tag_recommendations")
-    diag = write_table(diagnostics_from(outs, qs, weights, tagsets, ranked), f"{run_dir}/diagnostics")
+    diag = write_table(diagnostics_from(pairs, qs, weights, tagsets, ranked), f"{run_dir}/diagnostics")
     return {"ranked": ranked_path, "published": published, "diagnostics": diag}
 
 

@@ -298,3 +298,35 @@ def soft_delete(table: DataFrame, ids: DataFrame) -> DataFrame:
         ]
     )
 
+
+
+def question_view(questions: DataFrame) -> DataFrame:
+    """The public question view: cases and the delete flag dropped, tags and limits decoded.
+
+    The reference answer stays in the view, as the platform exposes it.
+    """
+    cfg = J.parse("judgeConfig")
+    return questions.select(
+        "id", "title", "content", J.text_array(J.parse("tags")).alias("tags"), "answer",
+        "submitNum", "acceptedNum",
+        F.struct(
+            J.integer_field(cfg, "timeLimit").alias("timeLimit"),
+            J.integer_field(cfg, "memoryLimit").alias("memoryLimit"),
+            J.integer_field(cfg, "stackLimit").alias("stackLimit"),
+        ).alias("judgeConfig"),
+        "thumbNum", "favourNum", "userId", "createTime", "updateTime",
+    )
+
+
+def lookup_by_ids(table: DataFrame, ids: DataFrame) -> DataFrame:
+    """Live rows of ``table`` whose ``id`` appears in ``ids`` (a semi join; repeats in ``ids`` add nothing)."""
+    return table.filter(F.col("isDelete") == 0).join(ids.select("id"), "id", "left_semi")
+
+
+def attach_author(questions: DataFrame, users: DataFrame) -> DataFrame:
+    """:func:`question_view` plus ``userVO``, the author's public fields, null when missing or deleted."""
+    author = users.filter(F.col("isDelete") == 0).select(
+        F.col("id").alias("userId"),
+        F.struct(*[F.col(c) for c in PUBLIC_USER_FIELDS]).alias("userVO"),
+    )
+    return question_view(questions).join(broadcast_if_small(author), "userId", "left")

@@ -59,3 +59,17 @@ def test_pack_lists(spark):
     assert ids == {1: "[9,10,14]", 2: "[1800000000000000001]"}
     scored = L.pack_scored_lists(ranked.withColumnRenamed("rank", "position")).collect()
     assert {r.userId: r.recommendations for r in scored}[2] == '[{"questionId":"1800000000000000001","finalScore":0.5}]'
+
+
+def test_question_view_and_author(spark):
+    from practicelab.operators.catalog import attach_author, lookup_by_ids
+
+    questions = spark.createDataFrame([_q(1), _q(2), _q(3, deleted=1)], QUESTION)
+    users = spark.createDataFrame([_u(1)], USER)
+    ids = spark.createDataFrame([(1,), (1,), (3,)], "id long")
+    assert [r.id for r in lookup_by_ids(questions, ids).collect()] == [1]
+    view = attach_author(questions, users)
+    assert "judgeCase" not in view.columns and "isDelete" not in view.columns
+    assert {r.id: r.userVO.id for r in view.collect()} == {1: 1, 2: 1, 3: 1}
+    orphan = attach_author(questions, spark.createDataFrame([_u(1, deleted=1)], USER))
+    assert all(r.userVO is None for r in orphan.collect())

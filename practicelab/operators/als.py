@@ -22,6 +22,14 @@ from practicelab.sources.publish import checkpoint_root
 
 RANK, MAX_ITER, REG_PARAM, ALPHA = 50, 15, 0.01, 1.0
 
+#: Ratings per ALS block; the block count follows the data, capped by the cluster's parallelism.
+RATINGS_PER_BLOCK = 500_000
+
+
+def block_count(n_ratings: int, parallelism: int) -> int:
+    """Blocks per side for ALS: about one per ``RATINGS_PER_BLOCK`` ratings, between 1 and ``parallelism``."""
+    return max(1, min(parallelism, -(-n_ratings // RATINGS_PER_BLOCK)))
+
 
 def _dictionary(outcomes: DataFrame, column: str, kind: str) -> DataFrame:
     counts = outcomes.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("id")).agg(
@@ -55,10 +63,12 @@ def fit_als(ratings: DataFrame, users: DataFrame, questions: DataFrame, seed: in
     u = users.select(F.col("id").alias("userId"), F.col("idx").alias("u"))
     q = questions.select(F.col("id").alias("questionId"), F.col("idx").alias("q"))
     coded = ratings.join(u, "userId").join(q, "questionId").select("u", "q", F.col("rating").cast("float"))
+    coded = coded.checkpoint()
+    blocks = block_count(coded.count(), ratings.sparkSession.sparkContext.defaultParallelism)
     als = ALS(
         rank=RANK, maxIter=MAX_ITER, regParam=REG_PARAM, alpha=ALPHA, implicitPrefs=True,
         userCol="u", itemCol="q", ratingCol="rating", coldStartStrategy="drop", seed=seed,
-        checkpointInterval=5,
+        numUserBlocks=blocks, numItemBlocks=blocks, checkpointInterval=5,
     )
     return FactorModel(als.fit(coded), users, questions)
 

@@ -231,7 +231,7 @@ def _reject(code: int, reason: str) -> Column:
 def question_reads(actions: DataFrame, questions: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Answer 'get' requests with the public question view and author. Returns ``(rows, rejected)``.
 
-    The public view carries the reference answer.
+    The public view carries the model answer.
     """
     reqs = actions.filter(F.col("action") == "get")
     cfg = J.parse("judgeConfig")
@@ -303,7 +303,7 @@ def soft_delete(table: DataFrame, ids: DataFrame) -> DataFrame:
 def question_view(questions: DataFrame) -> DataFrame:
     """The public question view: cases and the delete flag dropped, tags and limits decoded.
 
-    The reference answer stays in the view, as the platform exposes it.
+    The model answer stays in the view, as the platform exposes it.
     """
     cfg = J.parse("judgeConfig")
     return questions.select(

@@ -144,7 +144,7 @@ def content_recommend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def content_lists_id_text_order(spark: SparkSession, root: str) -> DataFrame:
-    """Content picks cut to ten per user by descending id text, the order the legacy job used."""
+    """Content picks cut to ten per user by descending id text, for parity with lists published in that order."""
     subs, qs = _inputs(spark, root)
     rows = content_recommend_rows(subs, qs)
     w = Window.partitionBy("userId").orderBy(F.col("questionId").cast("string").desc())

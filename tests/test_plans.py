@@ -23,11 +23,21 @@ def test_no_python_and_no_cartesian(spark, data_dir, query):
 
 
 def test_recommender_scan_skips_code_and_pushes_the_live_filter(spark, data_dir):
+    from practicelab.operators.outcomes import attempt_outcomes
+    from practicelab.operators.tags import pair_stats
+    from practicelab.sources.tables import read_table
+
+    subs = read_table(spark, os.path.join(data_dir, "sf0.01"), "question_submit")
+    plan = _plan(pair_stats(attempt_outcomes(subs)))
+    scan = next(line for line in plan.splitlines() if "FileScan" in line)
+    read_schema = scan.split("ReadSchema:")[-1]
+    assert "code" not in read_schema and "judgeInfo" in read_schema
+    assert "EqualTo(isDelete,0)" in scan
+
+
+def test_content_query_scans_submissions_once(spark, data_dir):
     plan = _plan(recommend.content_recommend(spark, os.path.join(data_dir, "sf0.01")))
-    scans = [line for line in plan.splitlines() if "question_submit.parquet" in line or "FileScan" in line]
-    text = "\n".join(scans)
-    assert "code" not in text.split("ReadSchema")[-1] if "ReadSchema" in text else True
-    assert "isDelete" in plan
+    assert plan.count("question_submit") <= 1
 
 
 def test_page_keeps_only_the_page_rows(spark, data_dir):

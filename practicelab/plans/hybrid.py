@@ -9,7 +9,7 @@ from practicelab.operators import als as A
 from practicelab.operators import lists as L
 from practicelab.operators import outcomes as O
 from practicelab.plans.recommend import content_from_outcomes
-from practicelab.sources.publish import new_run_dir, publish, write_table
+from practicelab.sources.publish import new_run_dir, publish, write_outputs, write_table
 from practicelab.sources.tables import read_table
 
 #: Seed of the factor model and of the random fallback lists.
@@ -93,8 +93,13 @@ def resolve_recommendations_with_rejects(spark: SparkSession, root: str) -> tupl
 
 
 def resolve_recommendations(spark: SparkSession, root: str) -> DataFrame:
-    """Every live user's stored list resolved to live questions, or a random fallback list."""
-    return resolve_recommendations_with_rejects(spark, root)[0]
+    """Every live user's stored list resolved to live questions, or a random fallback list.
+
+    Writes the rows and the rejected users (code 50000); returns the written rows.
+    """
+    rows, rejected = resolve_recommendations_with_rejects(spark, root)
+    paths = write_outputs(spark, "resolve_recommendations", {"rows": rows, "rejected": rejected})
+    return spark.read.parquet(paths["rows"])
 
 
 def cold_start_sample(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from practicelab.functions import json as J
 from practicelab.operators import grading as G
 from practicelab.schemas import GRADED, WAITING
-from practicelab.sources.publish import new_run_dir, write_table
+from practicelab.sources.publish import new_run_dir, write_outputs, write_table
 from practicelab.sources.tables import read_table
 
 
@@ -28,9 +28,14 @@ def waiting_verdicts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFra
 
 
 def execution_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Code, language and case inputs of each submission ready for the code runner."""
+    """Code, language and case inputs of each submission ready for the code runner.
+
+    Writes the requests and the rejected candidates; returns the written requests.
+    """
     subs, qs, _ = _tables(spark, root)
-    return G.execution_requests(subs, qs)[0]
+    requests, rejected = G.execution_requests(subs, qs)
+    paths = write_outputs(spark, "execution_requests", {"requests": requests, "rejected": rejected})
+    return spark.read.parquet(paths["requests"])
 
 
 def compare_outputs(spark: SparkSession, root: str) -> DataFrame:
@@ -40,9 +45,19 @@ def compare_outputs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def grade_submissions(spark: SparkSession, root: str) -> DataFrame:
-    """Regrade every live submission with a recorded reply, whatever its status."""
+    """Regrade every live submission with a recorded reply, whatever its status.
+
+    Writes one results table (verdicts, and rejects with their code and reason);
+    returns the verdicts read back from it.
+    """
     subs, qs, ex = _tables(spark, root)
-    return G.grade(subs.filter(F.col("isDelete") == 0), qs, ex)[0]
+    results = G.grade_results(
+        subs.filter(F.col("isDelete") == 0).select(F.col("id").alias("submissionId"), "language", "questionId")
+        .join(G.first_replies(ex), "submissionId"),
+        qs,
+    )
+    paths = write_outputs(spark, "grade_submissions", {"results": results})
+    return G.split_results(spark.read.parquet(paths["results"]))[0]
 
 
 def regrade_audit(spark: SparkSession, root: str) -> DataFrame:

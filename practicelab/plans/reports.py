@@ -9,7 +9,7 @@ from practicelab.operators import audit as AU
 from practicelab.operators import catalog as C
 from practicelab.operators import outcomes as O
 from practicelab.operators import reports as R
-from practicelab.sources.publish import new_run_dir, write_table
+from practicelab.sources.publish import new_run_dir, write_outputs, write_table
 from practicelab.sources.tables import read_table
 
 
@@ -66,16 +66,25 @@ def approx_distinct_solvers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def question_counters(spark: SparkSession, root: str) -> DataFrame:
-    """Submission and acceptance counters of every question, recomputed from the submissions."""
-    qs, subs = _t(spark, root, "question", "question_submit")
-    return R.question_counters(qs, subs)
+    """Submission and acceptance counters of every question, recomputed from the submissions.
+
+    Writes the counters and a new question snapshot carrying them; returns the written counters.
+    """
+    return spark.read.parquet(run_question_counters(spark, root)["counters"])
 
 
-def run_question_counters(spark: SparkSession, root: str, run_dir: str | None = None) -> str:
-    """Write a new question snapshot with refreshed counters; returns its path."""
-    run_dir = run_dir or new_run_dir(spark, "question_counters")
+def run_question_counters(spark: SparkSession, root: str) -> dict[str, str]:
+    """Write the recomputed counters, then a new question snapshot built from the written counters."""
     qs, subs = _t(spark, root, "question", "question_submit")
-    return write_table(R.refresh_counters(qs, subs), f"{run_dir}/question")
+    run_dir = new_run_dir(spark, "question_counters")
+    counters = write_outputs(spark, "question_counters", {"counters": R.question_counters(qs, subs)}, run_dir)
+    fresh = spark.read.parquet(counters["counters"])
+    snapshot = qs.join(fresh.select("id", F.col("submitNum").alias("_s"), F.col("acceptedNum").alias("_a")), "id", "left")
+    snapshot = snapshot.select(
+        *[F.col("_s").cast("int").alias(c) if c == "submitNum" else F.col("_a").cast("int").alias(c)
+          if c == "acceptedNum" else F.col(c) for c in qs.columns]
+    )
+    return {**counters, **write_outputs(spark, "question_counters", {"question": snapshot}, run_dir)}
 
 
 def execution_reply_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -84,31 +93,39 @@ def execution_reply_summary(spark: SparkSession, root: str) -> DataFrame:
     return R.execution_reply_summary(ex, subs, intake)
 
 
-def load_question_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Questions with JSON decoded once and undecodable columns listed."""
+def decoded_catalog(spark: SparkSession, root: str) -> DataFrame:
     (qs,) = _t(spark, root, "question")
     return AU.load_question_catalog(qs)
 
 
+def load_question_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Questions with JSON decoded once and undecodable columns listed; writes the quarantine too."""
+    return spark.read.parquet(run_load_question_catalog(spark, root)["catalog"])
+
+
 def run_load_question_catalog(spark: SparkSession, root: str, run_dir: str | None = None) -> dict[str, str]:
     """Write the decoded catalogue and a quarantine of rows with undecodable JSON."""
     run_dir = run_dir or new_run_dir(spark, "load_question_catalog")
-    path = write_table(load_question_catalog(spark, root), f"{run_dir}/catalog")
+    path = write_table(decoded_catalog(spark, root), f"{run_dir}/catalog")
     cat = spark.read.parquet(path)
     quarantine = write_table(cat.filter(F.size("badJson") > 0), f"{run_dir}/quarantine")
     return {"catalog": path, "quarantine": quarantine}
 
 
-def load_submissions(spark: SparkSession, root: str) -> DataFrame:
-    """Submissions with judgeInfo decoded once, grading state and language validity."""
+def decoded_submissions(spark: SparkSession, root: str) -> DataFrame:
     (subs,) = _t(spark, root, "question_submit")
     return AU.load_submissions(subs)
 
 
+def load_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """Submissions with judgeInfo decoded once, grading state and language validity; writes the quarantine too."""
+    return spark.read.parquet(run_load_submissions(spark, root)["submissions"])
+
+
 def run_load_submissions(spark: SparkSession, root: str, run_dir: str | None = None) -> dict[str, str]:
     """Write the decoded submissions and a quarantine of malformed judgeInfo rows."""
     run_dir = run_dir or new_run_dir(spark, "load_submissions")
-    path = write_table(load_submissions(spark, root), f"{run_dir}/submissions")
+    path = write_table(decoded_submissions(spark, root), f"{run_dir}/submissions")
     quarantine = write_table(
         spark.read.parquet(path).filter(F.col("infoState") == "malformed"), f"{run_dir}/quarantine"
     )
@@ -177,9 +194,11 @@ def attempt_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def question_get_vo(spark: SparkSession, root: str) -> DataFrame:
-    """Answers to question read requests: public view and author name."""
+    """Answers to question read requests: public view and author name; writes the rejected requests."""
     actions, qs, users = _t(spark, root, "question_action", "question", "oj_user")
-    return C.question_reads(actions, qs, users)[0]
+    rows, rejected = C.question_reads(actions, qs, users)
+    paths = write_outputs(spark, "question_get_vo", {"rows": rows, "rejected": rejected})
+    return spark.read.parquet(paths["rows"])
 
 
 def question_access_check(spark: SparkSession, root: str) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from practicelab.operators import threads as TH
 from practicelab.operators.catalog import soft_delete
 from practicelab.operators import upkeep as U
-from practicelab.sources.publish import new_run_dir, write_table
+from practicelab.sources.publish import new_run_dir, write_outputs, write_table
 from practicelab.sources.tables import read_table
 
 
 def ingest_questions(spark: SparkSession, root: str) -> DataFrame:
-    """Accept or reject each new-question request, with the first broken rule."""
-    return U.ingest_questions(read_table(spark, root, "question_draft"))[0]
+    """Accept or reject each new-question request; writes the decisions and the new catalogue."""
+    return spark.read.parquet(run_ingest_questions(spark, root)["decisions"])
 
 
 def run_ingest_questions(spark: SparkSession, root: str, run_dir: str | None = None) -> dict[str, str]:
@@ -34,10 +34,11 @@ def validate_question_edits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_question_edits(spark: SparkSession, root: str) -> DataFrame:
-    """New question snapshot after valid, authorised edits: the editable fields and updateTime."""
-    snap, _ = U.apply_question_edits(
-        read_table(spark, root, "question"), read_table(spark, root, "question_edit"), read_table(spark, root, "oj_user")
-    )
+    """New question snapshot after valid, authorised edits (written with the refused edits).
+
+    Returns the editable fields and updateTime of the written snapshot.
+    """
+    snap = spark.read.parquet(run_apply_question_edits(spark, root)["question"])
     return snap.select("id", "title", "content", "tags", "answer", "judgeCase", "judgeConfig", "updateTime")
 
 
@@ -50,8 +51,11 @@ def run_apply_question_edits(spark: SparkSession, root: str, run_dir: str | None
 
 
 def apply_user_edits(spark: SparkSession, root: str) -> DataFrame:
-    """New user snapshot after profile and role edits: editable fields and updateTime."""
-    snap, _ = U.apply_user_edits(read_table(spark, root, "oj_user"), read_table(spark, root, "user_edit"))
+    """New user snapshot after profile and role edits (written with the refused edits).
+
+    Returns the editable fields and updateTime of the written snapshot.
+    """
+    snap = spark.read.parquet(run_apply_user_edits(spark, root)["oj_user"])
     return snap.select("id", "userName", "userAvatar", "userProfile", "userRole", "updateTime")
 
 
@@ -62,8 +66,8 @@ def run_apply_user_edits(spark: SparkSession, root: str, run_dir: str | None = N
 
 
 def register_users(spark: SparkSession, root: str) -> DataFrame:
-    """Accept or reject each registration request in request order."""
-    return U.register_users(read_table(spark, root, "user_signup"), read_table(spark, root, "oj_user"))[0]
+    """Accept or reject each registration request in request order; writes the decisions and new users."""
+    return spark.read.parquet(run_register_users(spark, root)["decisions"])
 
 
 def run_register_users(spark: SparkSession, root: str, run_dir: str | None = None) -> dict[str, str]:
@@ -83,9 +87,15 @@ def comment_requests(comments: DataFrame) -> DataFrame:
 
 
 def add_comments(spark: SparkSession, root: str) -> DataFrame:
-    """Accept or reject comment requests by content length, with the actor's name."""
+    """Accept or reject comment requests by content length, with the actor's name.
+
+    The stored comments stand in as the request batch; the decisions and the
+    accepted rows, stamped with the actor's name and avatar, are written.
+    """
     comments, users = read_table(spark, root, "question_comment"), read_table(spark, root, "oj_user")
-    return U.add_comments(comment_requests(comments), users)[0]
+    decisions, rows = U.add_comments(comment_requests(comments), users)
+    paths = write_outputs(spark, "add_comments", {"decisions": decisions, "accepted": rows})
+    return spark.read.parquet(paths["decisions"])
 
 
 def run_add_comments(spark: SparkSession, root: str, requests: DataFrame, run_dir: str | None = None) -> dict[str, str]:

@@ -93,3 +93,11 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str])
     staging table and swap it in the database where that matters.
     """
     df.write.mode("overwrite").jdbc(url, table, properties=properties)
+
+
+def write_outputs(
+    spark: SparkSession, job: str, outputs: dict[str, DataFrame], run_dir: str | None = None
+) -> dict[str, str]:
+    """Write each named output of one job run into its run folder (fresh unless given); returns the paths."""
+    run_dir = run_dir or new_run_dir(spark, job)
+    return {name: write_table(df, f"{run_dir}/{name}") for name, df in outputs.items()}

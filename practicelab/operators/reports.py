@@ -157,3 +157,20 @@ def reply_latency_by_language(submissions: DataFrame, executions: DataFrame, dea
         F.max("latency").alias("maxLatency"),
         F.count_if(F.col("latency") > deadline_seconds).alias("late"),
     )
+
+
+def judge_backlog(submissions: DataFrame, executions: DataFrame) -> DataFrame:
+    """Per hour of submission: live submissions still waiting or running, and those without any reply.
+
+    ``hour, waiting, running, unreplied``: a queue-health view of what grading
+    has not finished. Reply ids are deduplicated before the join.
+    """
+    replied = executions.select(F.col("submissionId").alias("id")).distinct().withColumn("replied", F.lit(True))
+    open_rows = submissions.filter((F.col("isDelete") == 0) & F.col("status").isin(0, 1)).select(
+        "id", "status", F.date_trunc("hour", "createTime").alias("hour")
+    )
+    return open_rows.join(replied, "id", "left").groupBy("hour").agg(
+        F.count_if(F.col("status") == 0).alias("waiting"),
+        F.count_if(F.col("status") == 1).alias("running"),
+        F.count_if(F.col("replied").isNull()).alias("unreplied"),
+    )

@@ -241,3 +241,9 @@ def reply_latency_by_language(spark: SparkSession, root: str) -> DataFrame:
     """Per language: replied live submissions, mean and worst seconds to the first reply, late replies."""
     subs, ex = _t(spark, root, "question_submit", "judge_execution")
     return R.reply_latency_by_language(subs, ex)
+
+
+def judge_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour of submission: live submissions still waiting or running, and those with no reply yet."""
+    subs, ex = _t(spark, root, "question_submit", "judge_execution")
+    return R.judge_backlog(subs, ex)

@@ -166,8 +166,11 @@ def judge_backlog(submissions: DataFrame, executions: DataFrame) -> DataFrame:
     has not finished. Reply ids are deduplicated before the join.
     """
     replied = executions.select(F.col("submissionId").alias("id")).distinct().withColumn("replied", F.lit(True))
+    # Hours are cut on epoch time, so the buckets are UTC hours whatever the session time zone.
+    hour_us = 3_600_000_000
+    hour = F.timestamp_micros(F.floor(F.unix_micros("createTime") / hour_us).cast("long") * hour_us)
     open_rows = submissions.filter((F.col("isDelete") == 0) & F.col("status").isin(0, 1)).select(
-        "id", "status", F.date_trunc("hour", "createTime").alias("hour")
+        "id", "status", hour.alias("hour")
     )
     return open_rows.join(replied, "id", "left").groupBy("hour").agg(
         F.count_if(F.col("status") == 0).alias("waiting"),

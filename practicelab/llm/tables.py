@@ -41,7 +41,7 @@ def create_file(uri: str):
     """Open a new file for writing at a local path or at any URI that Arrow's filesystems reach."""
     store, path = fs.FileSystem.from_uri(uri)
     store.create_dir(posixpath.dirname(path), recursive=True)
-    return store.open_output_stream(path)
+    return store.open_output_stream(path, compression=None)
 
 
 def open_file(uri: str):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import posixpath
 from collections.abc import Iterator
 
@@ -16,6 +17,11 @@ def read(spark: SparkSession, root: str, table: str, *columns: str) -> DataFrame
     return spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet").select(*columns)
 
 
+def tokenizer_file(name: str) -> str:
+    """A model file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def text_chunks(texts: pa.Array, max_bytes: int = 8 << 20) -> Iterator[pa.Array]:
     """Consecutive slices of a string array holding about ``max_bytes`` each (one text at least)."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)

@@ -16,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from practicelab.llm.tables import tokenizer_file
+
 #: Letters whose lower case and composed form are one fixed letter, then ASCII punctuation.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-^`{-~]*)")
 #: Words remembered before the memory starts afresh; some 150 MB.
@@ -23,8 +25,8 @@ REMEMBERED = 700_000
 
 
 def default_model() -> str:
-    """The model file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    """The word-level model among the tokenizer files."""
+    return tokenizer_file("word_bpe_49k.json")
 
 
 def byte_letters() -> dict[int, str]:

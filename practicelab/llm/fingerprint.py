@@ -17,7 +17,7 @@ repeated or null ids get a fingerprint each; an empty table gives no rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,84 +31,56 @@ SAMPLE_BITS = 24
 WORDS = 5
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is worked out once, however often the body names it."""
-    return F.transform(F.array(value), body)[0]
-
-
-def unit(bits: Column) -> Column:
-    """A number between 0 and 1, both excluded, from the lower 31 bits."""
-    return (bits.bitwiseAND(F.lit(0x7FFFFFFF)) + F.lit(0.5)) / F.lit(float(1 << 31))
-
-
 def gamma(bits: Column) -> Column:
-    """A gamma variate of shape two from 62 random bits."""
-    return -F.ln(unit(bits) * unit(F.shiftrightunsigned(bits, 32)))
-
-
-def term_hashes(text: Column, words: int = WORDS) -> Column:
-    """Hashes of all runs of ``words`` words, repeats included, in ascending order."""
-    hashes = F.transform(F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != ""), lambda w: F.xxhash64(w))
-
-    def runs(h: Column) -> Column:
-        long = F.transform(F.sequence(F.lit(0), F.size(h) - words), lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(words)]))
-        none = F.array().cast("array<bigint>")
-        return F.when(F.size(h) >= words, long).when(F.size(h) > 0, F.array(F.xxhash64(h))).otherwise(none)
-
-    return F.sort_array(let(hashes, runs))
-
-
-def weighted_terms(hashes: Column) -> Column:
-    """``term, weight`` for each distinct value of a sorted array."""
-
-    def count(h: Column) -> Column:
-        starts = F.filter(F.sequence(F.lit(0), F.size(h) - 1), lambda i: ~F.get(h, i).eqNullSafe(F.get(h, i - 1)))
-        return let(
-            starts,
-            lambda s: F.transform(
-                s, lambda at, k: F.struct(F.get(h, at).alias("term"), (F.coalesce(F.get(s, k + 1), F.size(h)) - at).alias("weight"))
-            ),
-        )
+    """A gamma variate of shape two, from 62 of 64 random bits."""
+    low, high = bits.bitwiseAND(F.lit(0x7FFFFFFF)) + F.lit(0.5), F.shiftrightunsigned(bits, 33) + F.lit(0.5)
+    return F.lit(62 * math.log(2)) - F.ln(low * high)
 
-    return let(hashes, lambda h: F.when(F.size(h) > 0, count(h)).otherwise(F.array().cast("array<struct<term:bigint,weight:int>>")))
 
+def sample(term: Column, weight: Column | None = None) -> Column:
+    """A term's consistent weighted sample, one by default, as a long: its bin, its rank there and the sample's name, from the highest bits down.
 
-def samples(terms: Column) -> Column:
-    """One long for each of the ``terms``: its bin, its rank there and its sample, from the highest bits down."""
-
-    def draw(x: Column) -> Column:
-        return F.struct(
-            x["term"].alias("term"),
-            F.ln(x["weight"]).alias("log_weight"),
-            gamma(F.xxhash64(x["term"], F.lit(1))).alias("r"),
-            F.ln(gamma(F.xxhash64(x["term"], F.lit(2)))).alias("log_c"),
-            unit(F.xxhash64(x["term"], F.lit(3))).alias("b"),
-        )
-
-    def level(x: Column) -> Column:
-        """``t`` is the sampled level of the weight, in steps of ``r``."""
-        return F.struct(x["term"].alias("term"), F.floor(x["log_weight"] / x["r"] + x["b"]).alias("t"), x["r"].alias("r"), x["log_c"].alias("log_c"), x["b"].alias("b"))
-
-    def pack(x: Column) -> Column:
-        rank = x["log_c"] - x["r"] * (x["t"] - x["b"] + 1)
-        place = F.least(F.greatest((rank + 128) * float(1 << 24), F.lit(0.0)), F.lit(2.0**32 - 1)).cast("long")
-        sample = F.xxhash64(x["term"], x["t"]).bitwiseAND(F.lit((1 << SAMPLE_BITS) - 1))
-        return F.shiftleft(x["term"].bitwiseAND(F.lit(BINS - 1)), 56) + F.shiftleft(place, SAMPLE_BITS) + sample
-
-    return F.transform(F.transform(F.transform(terms, draw), level), pack)
-
-
-def signature(text: Column) -> Column:
-    """The fingerprint as an array of one int per bin that has a term: the bin's number, then its sample."""
-
-    def lowest(s: Column) -> Column:
-        first = F.filter(s, lambda x, i: ~F.shiftright(x, 56).eqNullSafe(F.shiftright(F.get(s, i - 1), 56)))
-        return F.transform(
-            first,
-            lambda x: (F.shiftleft(F.shiftright(x, 56), SAMPLE_BITS) + x.bitwiseAND(F.lit((1 << SAMPLE_BITS) - 1))).cast("int"),
-        )
-
-    return let(F.sort_array(samples(weighted_terms(term_hashes(F.coalesce(text, F.lit("")))))), lowest)
+    With ``r`` and ``c`` gamma variates and ``b`` uniform, the weight is rounded down
+    to the level ``t`` on a random grid of logarithms, and the rank grows with
+    ``c`` and falls with the level.
+    """
+    r, c = gamma(term), gamma(F.xxhash64(term))
+    b = F.shiftrightunsigned(F.xxhash64(term, F.lit(1)), 33) / F.lit(float(1 << 31))
+    name = F.shiftrightunsigned(term, 7)
+    if weight is None:  # the logarithm is 0, and so is the level
+        rank = F.ln(c) - r * (F.lit(1.0) - b)
+    else:
+        t = F.floor(F.ln(weight) / r + b)
+        rank = F.ln(c) - r * (t - b + F.lit(1.0))
+        name = name.bitwiseXOR(t * F.lit(0x9E3779))
+    place = ((rank + F.lit(256.0)) * F.lit(float(1 << 23))).cast("long").bitwiseAND(F.lit(0xFFFFFFFF))
+    return F.shiftleft(term.bitwiseAND(F.lit(BINS - 1)), 56) + F.shiftleft(place, SAMPLE_BITS) + name.bitwiseAND(F.lit((1 << SAMPLE_BITS) - 1))
+
+
+def weighted_samples(terms: Column) -> Column:
+    """Samples of the distinct values of a sorted array, each weighted by how often it is there."""
+    starts = F.filter(F.sequence(F.lit(0), F.size(terms) - 1), lambda i: ~F.get(terms, i).eqNullSafe(F.get(terms, i - 1)))
+    ends = F.concat(F.slice(starts, F.lit(2), F.size(starts)), F.array(F.size(terms)))
+    counted = F.arrays_zip(starts.alias("at"), ends.alias("end"))
+    counted = F.transform(counted, lambda x: F.struct(F.get(terms, x["at"]).alias("term"), (x["end"] - x["at"]).alias("weight")))
+    return F.transform(counted, lambda x: sample(x["term"], x["weight"]))
+
+
+def with_signature(docs: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the fingerprint of a text column: an array of one int for each bin that has a term, the bin's number first.
+
+    Each step is a column of its own, so that none is worked out again for every element of the next.
+    """
+    none, h, terms = F.array().cast("array<bigint>"), F.col("_words"), F.col("_terms")
+    words = F.split(F.btrim(text, F.lit(" \t\n\x0b\x0c\r")), r"[\x20\x09-\x0D]+")
+    runs = F.transform(F.sequence(F.lit(0), F.size(h) - WORDS), lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(WORDS)]))
+    runs = F.when(F.size(h) >= WORDS, runs).when(F.get(h, F.lit(0)) != F.xxhash64(F.lit("")), F.array(F.xxhash64(h))).otherwise(none)
+    once = F.size(F.array_distinct(terms)) == F.size(terms)
+    drawn = F.when(once, F.transform(terms, lambda x: sample(x))).otherwise(weighted_samples(terms))
+    lowest = F.filter("_samples", lambda x, i: F.coalesce(F.shiftright(x.bitwiseXOR(F.get("_samples", i - 1)), 56) != 0, F.lit(True)))
+    parts = F.transform(lowest, lambda x: (F.shiftleft(F.shiftright(x, 56), SAMPLE_BITS) + x.bitwiseAND(F.lit((1 << SAMPLE_BITS) - 1))).cast("int"))
+    docs = docs.withColumn("_words", F.transform(words, lambda w: F.xxhash64(w))).withColumn("_terms", F.sort_array(runs))
+    return docs.withColumn("_samples", F.sort_array(drawn)).withColumn(name, parts).drop("_words", "_terms", "_samples")
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -148,7 +120,7 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
 def fingerprints(docs: DataFrame) -> DataFrame:
     """``doc_id, text, signature`` of every row of ``doc_id, text``; null texts become empty."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    return docs.withColumn("signature", signature(F.col("text")))
+    return with_signature(docs, "text", "signature")
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
@@ -161,7 +133,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     third = F.floor(F.col("n_chars") / 3).cast("int")
     kept = F.substring("text", F.lit(1), F.col("n_chars").cast("int") - third)
     rows = rows.withColumn("edited", F.concat(kept, F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), third)))
-    rows = rows.withColumn("edited_signature", signature(F.col("edited")))
+    rows = with_signature(rows, "edited", "edited_signature")
     return rows.select(
         "doc_id",
         "n_chars",

@@ -104,14 +104,14 @@ def best_cuts(length: Column, edges: Column, unknown_score: float) -> Column:
 
 def encode_units(words: DataFrame, model: PieceModel) -> DataFrame:
     """``unit, ids`` for each row of distinct ``unit`` and other columns, which stay."""
-    # The piece table is as large as the model's vocabulary.
-    table = F.broadcast(words.sparkSession.createDataFrame(model.pieces, "piece string, id int, score double"))
+    # The piece table is as large as the model's vocabulary. The empty piece, at each unit's start, keeps units without any other.
+    table = F.broadcast(words.sparkSession.createDataFrame([*model.pieces, ("", None, 0.0)], "piece string, id int, score double"))
     starts = words.select("unit", F.posexplode(F.sequence(F.lit(1), F.char_length("unit"))).alias("start", "from"))
     reach = F.least(F.lit(model.longest), F.char_length("unit") - F.col("start"))
-    spans = starts.select("unit", "start", F.explode(F.sequence(F.lit(1), reach)).alias("n"), "from")
-    found = spans.withColumn("piece", F.substring("unit", F.col("from"), F.col("n"))).join(table, "piece", "left")
+    least = F.when(F.col("start") == 0, 0).otherwise(1)
+    spans = starts.select("unit", "start", F.explode(F.sequence(least, reach)).alias("n"), "from")
+    found = spans.withColumn("piece", F.substring("unit", F.col("from"), F.col("n"))).join(table, "piece")
     edge = F.struct("start", (F.col("start") + F.col("n")).alias("end"), "id", "score")
-    # A unit without any piece keeps its row by its unmatched spans.
     lattice = found.groupBy("unit").agg(F.collect_list(F.when(F.col("id").isNotNull(), edge)).alias("edges"))
     length = F.char_length("unit")
     cuts = merged_cuts(length, F.col("edges")) if model.merges else best_cuts(length, F.col("edges"), model.lowest - UNKNOWN_PENALTY)
@@ -153,7 +153,9 @@ def encode(docs: DataFrame, model_file: str, common_units: int = COMMON_UNITS) -
     docs = docs.withColumn("key", F.xxhash64("text"))  # texts that share a key by chance share each other's units, which does no harm
     each = docs.select("key", F.explode(units(F.col("text"))).alias("unit")).where(F.char_length("unit") <= LONGEST)
     counted = spark.read.parquet(write_table(each.groupBy("unit").agg(F.count("*").alias("n")), f"{folder}/units"))
-    coded = spark.read.parquet(write_table(encode_units(counted.repartition("unit"), model), f"{folder}/ids"))
+    # Lattices take some 50 times the room of their units, so these go to more partitions than others.
+    spread = counted.select("unit").repartition(8 * int(spark.conf.get("spark.sql.shuffle.partitions")), "unit")
+    coded = spark.read.parquet(write_table(encode_units(spread, model), f"{folder}/ids"))
     common = counted.orderBy(F.desc("n"), "unit").limit(common_units).select("unit")
     common = spark.read.parquet(write_table(coded.join(F.broadcast(common), "unit", "left_semi"), f"{folder}/common"))
     rare = each.join(F.broadcast(common.select("unit")), "unit", "left_anti").distinct()

@@ -94,12 +94,10 @@ def as_text(signature: Column) -> Column:
     return F.array_join(F.transform(signature, lambda x: F.lower(F.lpad(F.hex(x), 8, "0"))), "")
 
 
-def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """Add ``next_<column>`` of the row with the next smaller ``doc_id``; the last row's next is the first.
+def in_ranges(docs: DataFrame) -> DataFrame:
+    """Add ``range``, of ids, and a ``copy`` of each range's first row at the end of the range before it.
 
-    Rows are ordered within ranges of ids, in one shuffle. A copy of each range's
-    first row goes to the end of the range before it, where the last row finds it.
-    Rows of one id are ordered by the first of ``columns``; null ids come last.
+    The lowest range gets the highest one's first row. Null ids come last.
     """
     spark = docs.sparkSession
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -111,16 +109,22 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     before = [(head, heads[k - 1][0]) for k, (_, head) in enumerate(heads) if head is not None]
     moved = F.broadcast(spark.createDataFrame(before, "doc_id long, range int"))
     copies = docs.join(moved, "doc_id").select(*docs.columns, "range", F.lit(True).alias("copy"))
+    return placed.withColumn("copy", F.lit(False)).unionByName(copies)
+
+
+def with_next(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Add ``next_<column>`` of the row with the next smaller ``doc_id`` to rows of :func:`in_ranges`.
+
+    The last row's next is the first. Rows of one id are ordered by the first of ``columns``.
+    """
     order = Window.partitionBy("range").orderBy("copy", F.desc_nulls_last("doc_id"), columns[0])
-    rows = placed.withColumn("copy", F.lit(False)).unionByName(copies)
     rows = rows.select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in columns])
     return rows.where(~F.col("copy")).drop("copy", "range")
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
-    """``doc_id, text, signature`` of every row of ``doc_id, text``; null texts become empty."""
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    return with_signature(docs, "text", "signature")
+    """Add the ``signature`` of a ``text`` column; null texts become empty."""
+    return with_signature(docs.withColumn("text", F.coalesce("text", F.lit(""))), "text", "signature")
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
@@ -129,7 +133,8 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     The edit replaces the last third of a text's characters by as many from the
     start of the next document.
     """
-    rows = with_next(fingerprints(docs), ["text", "signature"]).withColumn("n_chars", F.char_length("text").cast("long"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    rows = with_next(fingerprints(in_ranges(docs)), ["text", "signature"]).withColumn("n_chars", F.char_length("text").cast("long"))
     third = F.floor(F.col("n_chars") / 3).cast("int")
     kept = F.substring("text", F.lit(1), F.col("n_chars").cast("int") - third)
     rows = rows.withColumn("edited", F.concat(kept, F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), third)))

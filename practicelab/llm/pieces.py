@@ -86,13 +86,13 @@ def merged_cuts(length: Column, edges: Column) -> Column:
 
 def best_cuts(length: Column, edges: Column, unknown_score: float) -> Column:
     """Viterbi's fold: for each place the likeliest way there; returns the last place's cuts."""
-    step = "struct<score:double,cuts:array<int>>"
-    start = F.array(F.struct(F.lit(0.0).alias("score"), F.array(F.lit(0)).alias("cuts")).cast(step))
+    step = "struct<score:double,back:int,cuts:array<int>>"  # of equal ways, the one with the longest last piece is the largest
+    start = F.array(F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("back"), F.array(F.lit(0)).alias("cuts")).cast(step))
 
     def extend(ways: Column, end: Column) -> Column:
         def reach(begin: Column, score: Column) -> Column:
             way = F.get(ways, begin)
-            return F.struct((way["score"] + score).alias("score"), F.concat(way["cuts"], F.array(end)).alias("cuts")).cast(step)
+            return F.struct((way["score"] + score).alias("score"), (-begin).alias("back"), F.concat(way["cuts"], F.array(end)).alias("cuts")).cast(step)
 
         known = F.transform(F.filter(edges, lambda e: e["end"] == end), lambda e: reach(e["start"], e["score"]))
         single = F.exists(edges, lambda e: (e["end"] == end) & (e["start"] == end - 1))
@@ -200,7 +200,7 @@ def encode(docs: DataFrame, model_file: str, common_units: int = COMMON_UNITS) -
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
-    """``doc_id, text`` from ``doc_id, ids``. Null ids give a null text."""
+    """``doc_id, text`` from ``doc_id, ids``. Null ids give a null text; the model's space sign comes back as a space."""
     shared = encoded.sparkSession.sparkContext.broadcast(PieceModel(model_file).data)
 
     @F.arrow_udf("string")

@@ -17,9 +17,15 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+#: Follows the text in an array; the parser stops after a first value, so only this shows that nothing else came before it.
+_END = "~end~"
+
+
 def parse(text: Column | str) -> Column:
-    """VARIANT of the JSON text, or null when the text is null or not valid JSON."""
-    return F.try_parse_json(_c(text))
+    """VARIANT of the JSON text, or null when the text is null or is not one whole JSON value."""
+    framed = F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit(f',"{_END}"]'))).try_cast("array<variant>")
+    whole = F.filter(F.array(framed), lambda a: (F.size(a) == 2) & (F.get(a, F.lit(1)).try_cast("string") == _END))
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 
 def as_object(v: Column) -> Column:

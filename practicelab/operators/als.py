@@ -22,13 +22,8 @@ from practicelab.sources.publish import checkpoint_root
 
 RANK, MAX_ITER, REG_PARAM, ALPHA = 50, 15, 0.01, 1.0
 
-#: Ratings per ALS block; the block count follows the data, capped by the cluster's parallelism.
-RATINGS_PER_BLOCK = 500_000
-
-
-def block_count(n_ratings: int, parallelism: int) -> int:
-    """Blocks per side for ALS: about one per ``RATINGS_PER_BLOCK`` ratings, between 1 and ``parallelism``."""
-    return max(1, min(parallelism, -(-n_ratings // RATINGS_PER_BLOCK)))
+#: Blocks on either side of the rating matrix. A fixed number, as the fitted factors depend on it.
+BLOCKS = 32
 
 
 def _dictionary(outcomes: DataFrame, column: str, kind: str) -> DataFrame:
@@ -57,14 +52,17 @@ class FactorModel:
     questions: DataFrame
 
 
-def fit_als(ratings: DataFrame, users: DataFrame, questions: DataFrame, seed: int = 42) -> FactorModel:
-    """Fit implicit ALS (rank 50, 15 iterations, regParam 0.01, alpha 1.0) on ``userId, questionId, rating``."""
+def fit_als(ratings: DataFrame, users: DataFrame, questions: DataFrame, seed: int = 42, blocks: int = BLOCKS) -> FactorModel:
+    """Fit implicit ALS (rank 50, 15 iterations, regParam 0.01, alpha 1.0) on ``userId, questionId, rating``.
+
+    Raise ``blocks`` for a larger cluster; the factors are the same on any cluster for the same number.
+    """
     checkpoint_root(ratings.sparkSession)
     u = users.select(F.col("id").alias("userId"), F.col("idx").alias("u"))
     q = questions.select(F.col("id").alias("questionId"), F.col("idx").alias("q"))
     coded = ratings.join(u, "userId").join(q, "questionId").select("u", "q", F.col("rating").cast("float"))
-    coded = coded.checkpoint()
-    blocks = block_count(coded.count(), ratings.sparkSession.sparkContext.defaultParallelism)
+    # The order of rows decides how factors are summed, so it must not depend on the cluster.
+    coded = coded.repartitionByRange(blocks, "u", "q").sortWithinPartitions("u", "q").checkpoint()
     als = ALS(
         rank=RANK, maxIter=MAX_ITER, regParam=REG_PARAM, alpha=ALPHA, implicitPrefs=True,
         userCol="u", itemCol="q", ratingCol="rating", coldStartStrategy="drop", seed=seed,

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from practicelab.functions import json as J
 from practicelab.functions.text import is_blank
-from practicelab.plans.sizing import broadcast_if_small
 from practicelab.schemas import LANGUAGES
 
 
@@ -80,7 +79,7 @@ def _check(rows: DataFrame, source: str, row_id: str, ref: str, targets: DataFra
     refs = rows.select(F.col(row_id).cast("long").alias("rowId"), F.col(ref).cast("long").alias("target")).filter(
         F.col("target").isNotNull()
     )
-    j = refs.join(broadcast_if_small(targets), refs["target"] == targets["tid"], "left")
+    j = refs.join(targets, refs["target"] == targets["tid"], "left")
     problem = F.when(F.col("tid").isNull(), "missing").when(F.col("tdel") == 1, "deleted")
     return j.select(F.lit(source).alias("source"), "rowId", "target", problem.alias("problem")).filter(
         F.col("problem").isNotNull()

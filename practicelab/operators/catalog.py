@@ -16,7 +16,6 @@ from pyspark.sql.window import Window
 
 from practicelab.functions import json as J
 from practicelab.functions.text import contains_ci
-from practicelab.plans.sizing import broadcast_if_small
 from practicelab.schemas import BAD_INPUT, NOT_ALLOWED, NOT_FOUND
 
 #: Largest page a public list may request.
@@ -235,7 +234,7 @@ def question_reads(actions: DataFrame, questions: DataFrame, users: DataFrame) -
     """
     reqs = actions.filter(F.col("action") == "get")
     cfg = J.parse("judgeConfig")
-    live_q = broadcast_if_small(
+    live_q = (
         questions.filter(F.col("isDelete") == 0).select(
             F.col("id").alias("questionId"), "title", "answer",
             J.text_array(J.parse("tags")).alias("tags"),
@@ -265,10 +264,10 @@ def owned_or_admin(actions: DataFrame, questions: DataFrame, users: DataFrame) -
     The question must be live and the actor its author or a live admin.
     """
     reqs = actions.filter(F.col("action").isin("edit", "delete"))
-    live_q = broadcast_if_small(
+    live_q = (
         questions.filter(F.col("isDelete") == 0).select(F.col("id").alias("questionId"), F.col("userId").alias("ownerId"))
     )
-    admins = broadcast_if_small(
+    admins = (
         users.filter((F.col("isDelete") == 0) & (F.col("userRole") == "admin")).select(
             F.col("id").alias("actorId"), F.lit(True).alias("isAdmin")
         )
@@ -329,4 +328,4 @@ def attach_author(questions: DataFrame, users: DataFrame) -> DataFrame:
         F.col("id").alias("userId"),
         F.struct(*[F.col(c) for c in PUBLIC_USER_FIELDS]).alias("userVO"),
     )
-    return question_view(questions).join(broadcast_if_small(author), "userId", "left")
+    return question_view(questions).join(author, "userId", "left")

@@ -34,7 +34,7 @@ def _nodes(comments: DataFrame) -> DataFrame:
     )
 
 
-def place_comments(comments: DataFrame, max_rounds: int = 64) -> DataFrame:
+def place_comments(comments: DataFrame) -> DataFrame:
     """``id, questionId, parent, createTime, isOrphan, rootId, path`` of every placed live comment."""
     spark = comments.sparkSession
     checkpoint_root(spark)
@@ -47,9 +47,7 @@ def place_comments(comments: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.array("id").alias("seg"),
     ).checkpoint()
     unresolved = state.filter(~F.col("done")).count()
-    for _ in range(max_rounds):
-        if unresolved == 0:
-            break
+    while unresolved:
         up = state.select(
             F.col("id").alias("anc"), F.col("done").alias("aDone"), F.col("anc").alias("aAnc"),
             F.col("rootId").alias("aRoot"), F.col("seg").alias("aSeg"),

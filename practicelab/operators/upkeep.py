@@ -14,7 +14,6 @@ from pyspark.sql.window import Window
 
 from practicelab.functions import json as J
 from practicelab.functions.text import is_blank, utf16_length
-from practicelab.plans.sizing import broadcast_if_small
 from practicelab.schemas import BAD_INPUT, NOT_ALLOWED, NOT_FOUND
 
 TITLE_MAX = 80
@@ -99,7 +98,7 @@ def register_users(signups: DataFrame, users: DataFrame) -> tuple[DataFrame, Dat
     sequential "accepted earlier" rule is a running count over each account's
     requests, so the batch is checked in one pass.
     """
-    held = broadcast_if_small(
+    held = (
         users.filter(F.col("isDelete") == 0).select("userAccount").distinct().withColumn("held", F.lit(True))
     )
     passes = ~is_blank("userAccount") & ~is_blank("userPassword") & (utf16_length("userAccount") >= ACCOUNT_MIN)
@@ -150,10 +149,10 @@ def apply_question_edits(questions: DataFrame, edits: DataFrame, users: DataFram
     keeps the old value.
     """
     distinct_edits = edits.dropDuplicates()
-    owners = broadcast_if_small(
+    owners = (
         questions.filter(F.col("isDelete") == 0).select(F.col("id"), F.col("userId").alias("ownerId"))
     )
-    admins = broadcast_if_small(
+    admins = (
         users.filter((F.col("isDelete") == 0) & (F.col("userRole") == "admin")).select(
             F.col("id").alias("actorId"), F.lit(True).alias("isAdmin")
         )
@@ -198,8 +197,8 @@ def apply_user_edits(users: DataFrame, edits: DataFrame) -> tuple[DataFrame, Dat
     admin editing someone else.
     """
     distinct_edits = edits.dropDuplicates()
-    live = broadcast_if_small(users.filter(F.col("isDelete") == 0).select("id", F.lit(True).alias("targetLive")))
-    admins = broadcast_if_small(
+    live = users.filter(F.col("isDelete") == 0).select("id", F.lit(True).alias("targetLive"))
+    admins = (
         users.filter((F.col("isDelete") == 0) & (F.col("userRole") == "admin")).select(
             F.col("id").alias("actorId"), F.lit(True).alias("isAdmin")
         )
@@ -240,7 +239,7 @@ def add_comments(requests: DataFrame, users: DataFrame) -> tuple[DataFrame, Data
     and ``createTime``. Accepted rows are stamped with the actor's current name
     and avatar; ``targetId`` stays null.
     """
-    actors = broadcast_if_small(
+    actors = (
         users.filter(F.col("isDelete") == 0).select(
             F.col("id").alias("userId"), F.col("userName").alias("actorName"), F.col("userAvatar").alias("actorAvatar")
         )

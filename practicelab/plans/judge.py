@@ -101,4 +101,5 @@ def apply_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Submission snapshot after the judge job's verdicts: ``id, status, message, memory, time``."""
     subs, _, _ = _tables(spark, root)
     verdicts, _ = waiting_verdicts(spark, root)
-    return G.apply_verdicts(subs, verdicts).select("id", "status", "message", "memory", "time")
+    snapshot = write_table(G.apply_verdicts(subs, verdicts), f"{new_run_dir(spark, 'apply_verdicts')}/question_submit")
+    return spark.read.parquet(snapshot).select("id", "status", "message", "memory", "time")

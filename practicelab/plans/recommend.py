@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 from practicelab.operators import outcomes as O
 from practicelab.operators import tags as TG
 from practicelab.operators.lists import pack_id_lists
-from practicelab.sources.publish import new_run_dir, publish, write_table
+from practicelab.sources.publish import checkpoint_root, new_run_dir, publish, write_table
 from practicelab.sources.tables import read_table
 
 
@@ -167,9 +167,10 @@ def tag_lists(ranked: DataFrame) -> DataFrame:
 
 
 def tag_lists_published(spark: SparkSession, root: str) -> DataFrame:
-    """One JSON list of question ids per user, ordered by rank then id."""
+    """Replaces the published lists by today's: one JSON list of question ids per user, ordered by rank then id."""
     subs, qs = _inputs(spark, root)
-    return tag_lists(tag_recommend(subs, qs))
+    target = f"{checkpoint_root(spark)}/published/tag_recommendations"
+    return spark.read.parquet(publish(tag_lists(tag_recommend(subs, qs)), target))
 
 
 def run_tag_recommend_job(

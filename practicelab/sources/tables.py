@@ -35,12 +35,18 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """JSON objects that repeat a key are valid; the last value counts. Spark takes them for malformed unless told."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def read_table(spark: SparkSession, source: str | JdbcSource, table: str) -> DataFrame:
     """Full scan of one table with its declared schema.
 
     ``source`` is either the folder of a Parquet export or a :class:`JdbcSource`.
     Catalyst pushes later filters and column selections into either scan.
     """
+    accept_repeated_keys(spark)
     schema = TABLES[table]
     if isinstance(source, JdbcSource):
         reader = spark.read.format("jdbc").option("url", source.url).option("dbtable", table)
@@ -73,6 +79,7 @@ def read_stream(
     A table stored as a folder streams its files as they land; an export that
     keeps the table as one file streams that file from the export folder.
     """
+    accept_repeated_keys(spark)
     reader = spark.readStream.schema(TABLES[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

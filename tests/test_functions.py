@@ -60,3 +60,14 @@ def test_blank_follows_java_whitespace(spark):
 def test_schema_of_numbers_is_not_text(spark):
     v = J.parse(F.lit('{"a": 1}'))
     assert spark.range(1).select(J.text_field(v, "a")).first()[0] is None
+
+
+def test_json_must_be_one_whole_value(spark):
+    from practicelab.sources.tables import accept_repeated_keys
+
+    accept_repeated_keys(spark)
+    # Deliberately malformed JSON among valid values.
+    texts = {'{"a":1}': True, ' {"a":"x"} ': True, '{"a":1,"a":2}': True, '{"a":1} {"b":2}': False, '{"a":1} junk': False,
+             '{"a":1': False, "": False, "5": False, '{"a":1},{"b":2}': False}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r.t: r.ok for r in df.select("t", J.is_object("t").alias("ok")).collect()} == texts

@@ -73,3 +73,15 @@ def test_question_view_and_author(spark):
     assert {r.id: r.userVO.id for r in view.collect()} == {1: 1, 2: 1, 3: 1}
     orphan = attach_author(questions, spark.createDataFrame([_u(1, deleted=1)], USER))
     assert all(r.userVO is None for r in orphan.collect())
+
+
+def test_ids_that_are_no_integers_reject_the_list(spark):
+    # Made-up stored lists, each with one odd id.
+    odd = ['{"x":1}', "[1]", "1.5", "true", '"abc"', "null", '"7"', "7"]
+    lists = spark.createDataFrame([(i, f'[{{"questionId":{v},"finalScore":1}}]') for i, v in enumerate(odd)], "userId long, recommendations string")
+    users = spark.createDataFrame([(i, 0) for i in range(len(odd))], "id long, isDelete int")
+    questions = spark.createDataFrame([(7, 0)], "id long, isDelete int")
+    rows, rejected = L.resolve_recommendations(users, lists, questions)
+    assert {r.userId for r in rejected.collect()} == {0, 1, 2, 3, 4}
+    audit = {r.userId: (r.nullIds, r.unknown, r.live) for r in L.recommendation_list_audit(lists, questions).collect()}
+    assert audit == {**{i: (0, 1, 0) for i in range(5)}, 5: (1, 0, 0), 6: (0, 0, 1), 7: (0, 0, 1)}

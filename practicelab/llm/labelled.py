@@ -14,7 +14,7 @@ def coded_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
     coded = words.flatten().dictionary_encode()
     counts = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
-    return coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int64), counts
+    return coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().astype(np.int64), counts
 
 
 def held_out(doc_id: Column) -> Column:

@@ -94,11 +94,14 @@ class QualityModel:
 
 def fit(texts: pa.Array, labels: np.ndarray, weights: np.ndarray, dimensions: int = 24) -> QualityModel:
     """Weights by rarity, then the leading directions of the labelled histograms."""
-    shares = histograms(texts)
+    parts = [histograms(part) for part in text_chunks(texts, 1 << 20)]
+    surface_term.cache_clear()  # the driver, which fits, has no further use for it
+    shares = np.concatenate(parts) if parts else np.zeros((0, TERMS))
     rarity = np.log((1 + len(shares)) / (1 + (shares > 0).sum(0))) + 0.2
     matrix = np.sqrt(shares) * rarity
     if len(shares):
-        directions = np.linalg.svd(matrix, full_matrices=False)[2][:dimensions].T
+        # The right singular vectors, from a matrix whose size does not depend on the sample.
+        directions = np.linalg.eigh(matrix.T @ matrix)[1][:, ::-1][:, : min(dimensions, len(shares))]
     else:
         directions = np.zeros((TERMS, 1))
     model = QualityModel(rarity, directions, np.zeros((0, directions.shape[1])), labels.astype(float), weights)

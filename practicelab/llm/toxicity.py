@@ -124,15 +124,12 @@ def block_positions(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray,
 
 def token_labels(features: np.ndarray, word: np.ndarray, codes: np.ndarray, counts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Which distinct words signal a toxic document: one of their features is some 20 times as frequent there."""
-    doc = np.repeat(np.arange(len(counts)), counts)
-    pairs = np.unique(doc * (codes.max() + 1) + codes)
-    doc, code = np.divmod(pairs, codes.max() + 1)
-    by_word = np.argsort(word, kind="stable")
-    first = np.searchsorted(word[by_word], np.arange(codes.max() + 2))
-    n = np.diff(first)[code]
-    f = features[by_word][np.arange(n.sum()) + np.repeat(first[code] - np.cumsum(n) + n, n)]
-    doc, f = np.divmod(np.unique(np.repeat(doc, n) * FEATURES + f), FEATURES)
-    share = [np.bincount(f[toxic[doc] == v], minlength=FEATURES) for v in (False, True)]
+    first = np.searchsorted(word, np.arange(codes.max() + 2))  # features are in the order of their words
+    share, ends = np.zeros((2, FEATURES), np.int64), np.cumsum(counts)
+    for end, n_words, is_toxic in zip(ends, counts, toxic):
+        code = np.unique(codes[end - n_words : end])
+        n = first[code + 1] - first[code]
+        share[int(is_toxic), np.unique(features[np.arange(n.sum()) + np.repeat(first[code] - np.cumsum(n) + n, n)])] += 1
     odds = (share[1] / max(1, toxic.sum())) / ((share[0] + 0.5) / max(1, (~toxic).sum()))
     return np.bincount(word, ((odds > 20) & (share[1] >= 4))[features], codes.max() + 1) > 0
 
@@ -151,10 +148,11 @@ def fit(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, passes: int = 40
     toxic = toxic[~kept]
     words, codes, counts = coded_words(texts)
     features, word = feature_table(words)
+    word_features.cache_clear()  # the driver, which fits, has no further use for it
     doc_toxic = np.repeat(toxic, counts)
     truth = token_labels(features, word, codes, counts, toxic)[codes] & doc_toxic
     starts = np.cumsum(counts) - counts
-    blocks = [(counts[r], *block_positions(starts[r], counts[r])) for r in chain_blocks(counts)]
+    blocks = [(counts[r], *block_positions(starts[r], counts[r])) for r in chain_blocks(counts, 1 << 18)]
     mean, square = np.zeros(FEATURES + 5), np.zeros(FEATURES + 5)
     for k in range(1, passes + 1):
         word_odds = np.exp(np.clip(model.bias + np.bincount(word, model.weights[features], len(words)), -25, 25))

@@ -1,12 +1,16 @@
 """Document fingerprints by consistent weighted sampling, whose likeness estimates weighted Jaccard similarity.
 
-A text's terms are its runs of five words, weighted by how often they occur. Each
-term draws two gamma variates and a uniform one from its own hash; from these and
-its weight follow a sampled level of the weight and a rank. In each of the
-fingerprint's bins the term with the lowest rank is kept, with its level. Two texts
-keep the same sample in a bin with a probability equal to their generalised Jaccard
-similarity (the sum of smaller weights over the sum of larger ones), so the share of
-equal bins estimates it.
+A text's terms are its runs of five words, weighted by how often they occur. As
+weights are counts, a term of weight ``w`` stands for its occurrences 1 to ``w``, and
+each of the fingerprint's samples is the occurrence with the lowest rank. Every
+occurrence of every term has a rank in every sample, drawn from its hash alone, so
+two texts keep the same one with a probability equal to their generalised Jaccard
+similarity (the sum of smaller weights over the sum of larger ones), and the share
+of equal samples estimates it.
+
+Ranks are drawn in two rounds. In the first, each occurrence is in the running for
+one sample. Its ranks in all the others are behind those of the first round, so they
+are only worked out for samples that the first round left without any occurrence.
 
 Everything is column expressions: no Python runs on the executors.
 
@@ -17,80 +21,68 @@ repeated or null ids get a fingerprint each; an empty table gives no rows.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from practicelab.llm.tables import read
 
-#: Bins of a fingerprint; each term falls in one of them.
-BINS = 128
-#: Bits that tell a bin's sample from others.
-SAMPLE_BITS = 24
+#: Samples of a fingerprint: two to the power of SAMPLE_NUMBER_BITS.
+SAMPLES = 128
+SAMPLE_NUMBER_BITS = 7
+#: Bits that tell what a sample kept.
+KEPT_BITS = 24
 WORDS = 5
 
 
-def gamma(bits: Column) -> Column:
-    """A gamma variate of shape two, from 62 of 64 random bits."""
-    low, high = bits.bitwiseAND(F.lit(0x7FFFFFFF)) + F.lit(0.5), F.shiftrightunsigned(bits, 33) + F.lit(0.5)
-    return F.lit(62 * math.log(2)) - F.ln(low * high)
-
-
-def sample(term: Column, weight: Column | None = None) -> Column:
-    """A term's consistent weighted sample, one by default, as a long: its bin, its rank there and the sample's name, from the highest bits down.
-
-    With ``r`` and ``c`` gamma variates and ``b`` uniform, the weight is rounded down
-    to the level ``t`` on a random grid of logarithms, and the rank grows with
-    ``c`` and falls with the level.
-    """
-    r, c = gamma(term), gamma(F.xxhash64(term))
-    b = F.shiftrightunsigned(F.xxhash64(term, F.lit(1)), 33) / F.lit(float(1 << 31))
-    name = F.shiftrightunsigned(term, 7)
-    if weight is None:  # the logarithm is 0, and so is the level
-        rank = F.ln(c) - r * (F.lit(1.0) - b)
-    else:
-        t = F.floor(F.ln(weight) / r + b)
-        rank = F.ln(c) - r * (t - b + F.lit(1.0))
-        name = name.bitwiseXOR(t * F.lit(0x9E3779))
-    place = ((rank + F.lit(256.0)) * F.lit(float(1 << 23))).cast("long").bitwiseAND(F.lit(0xFFFFFFFF))
-    return F.shiftleft(term.bitwiseAND(F.lit(BINS - 1)), 56) + F.shiftleft(place, SAMPLE_BITS) + name.bitwiseAND(F.lit((1 << SAMPLE_BITS) - 1))
-
-
-def weighted_samples(terms: Column) -> Column:
-    """Samples of the distinct values of a sorted array, each weighted by how often it is there."""
+def occurrences(terms: Column) -> Column:
+    """A hash for each value of a sorted array of hashes: the first of equal ones stays, the others are numbered."""
     starts = F.filter(F.sequence(F.lit(0), F.size(terms) - 1), lambda i: ~F.get(terms, i).eqNullSafe(F.get(terms, i - 1)))
     ends = F.concat(F.slice(starts, F.lit(2), F.size(starts)), F.array(F.size(terms)))
     counted = F.arrays_zip(starts.alias("at"), ends.alias("end"))
     counted = F.transform(counted, lambda x: F.struct(F.get(terms, x["at"]).alias("term"), (x["end"] - x["at"]).alias("weight")))
-    return F.transform(counted, lambda x: sample(x["term"], x["weight"]))
+    numbered = F.transform(counted, lambda x: F.transform(F.sequence(F.lit(1), x["weight"]), lambda n: F.when(n == 1, x["term"]).otherwise(F.xxhash64(x["term"], n))))
+    return F.sort_array(F.flatten(numbered))
+
+
+def sample_number(hashed: Column) -> Column:
+    """The sample for which an occurrence is in the running in the first round: its hash's highest bits."""
+    return F.shiftrightunsigned(hashed, 64 - SAMPLE_NUMBER_BITS).cast("int")
+
+
+def sample(number: Column, kept: Column) -> Column:
+    """A sample as an int: its number, then the lowest bits of the hash it kept."""
+    return F.shiftleft(number, KEPT_BITS) + kept.bitwiseAND(F.lit((1 << KEPT_BITS) - 1)).cast("int")
 
 
 def with_signature(docs: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the fingerprint of a text column: an array of one int for each bin that has a term, the bin's number first.
+    """Add the fingerprint of a text column: an array of one int for each sample, in order.
 
     Each step is a column of its own, so that none is worked out again for every element of the next.
     """
-    none, h, terms = F.array().cast("array<bigint>"), F.col("_words"), F.col("_terms")
+    none, h, terms, drawn = F.array().cast("array<bigint>"), F.col("_words"), F.col("_terms"), F.col("_drawn")
     words = F.split(F.btrim(text, F.lit(" \t\n\x0b\x0c\r")), r"[\x20\x09-\x0D]+")
     runs = F.transform(F.sequence(F.lit(0), F.size(h) - WORDS), lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(WORDS)]))
     runs = F.when(F.size(h) >= WORDS, runs).when(F.get(h, F.lit(0)) != F.xxhash64(F.lit("")), F.array(F.xxhash64(h))).otherwise(none)
     once = F.size(F.array_distinct(terms)) == F.size(terms)
-    drawn = F.when(once, F.transform(terms, lambda x: sample(x))).otherwise(weighted_samples(terms))
-    lowest = F.filter("_samples", lambda x, i: F.coalesce(F.shiftright(x.bitwiseXOR(F.get("_samples", i - 1)), 56) != 0, F.lit(True)))
-    parts = F.transform(lowest, lambda x: (F.shiftleft(F.shiftright(x, 56), SAMPLE_BITS) + x.bitwiseAND(F.lit((1 << SAMPLE_BITS) - 1))).cast("int"))
+    # Sorted hashes of one sample number are neighbours, the lowest rank first.
+    first = F.filter(drawn, lambda x, i: F.coalesce(sample_number(x) != sample_number(F.get(drawn, i - 1)), F.lit(True)))
+    numbers = F.array(*map(F.lit, range(SAMPLES)))
+    left = F.when(F.size(drawn) == 0, F.array().cast("array<int>")).otherwise(F.array_except(numbers, F.transform("_first", sample_number)))
+    second = F.transform("_left", lambda n: sample(n, F.array_min(F.transform(drawn, lambda x: F.xxhash64(x, n)))))
+    signature = F.sort_array(F.concat(F.transform("_first", lambda x: sample(sample_number(x), x)), second))
     docs = docs.withColumn("_words", F.transform(words, lambda w: F.xxhash64(w))).withColumn("_terms", F.sort_array(runs))
-    return docs.withColumn("_samples", F.sort_array(drawn)).withColumn(name, parts).drop("_words", "_terms", "_samples")
+    docs = docs.withColumn("_drawn", F.when(once, terms).otherwise(occurrences(terms)))
+    docs = docs.withColumn("_first", first).withColumn("_left", left).withColumn(name, signature)
+    return docs.drop("_words", "_terms", "_drawn", "_first", "_left")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of equal samples among the bins that either signature has; 1 for two empty ones."""
-    bins = F.size(F.array_union(F.transform(a, lambda x: F.shiftright(x, SAMPLE_BITS)), F.transform(b, lambda x: F.shiftright(x, SAMPLE_BITS))))
-    return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / F.greatest(bins, F.lit(1)))
+    """Share of equal samples; 1 for two empty signatures."""
+    return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / F.lit(SAMPLES))
 
 
 def as_text(signature: Column) -> Column:
-    """Eight hex digits for each bin."""
+    """Eight hex digits for each sample."""
     return F.array_join(F.transform(signature, lambda x: F.lower(F.lpad(F.hex(x), 8, "0"))), "")
 
 

@@ -119,25 +119,39 @@ def test_fingerprints_of_edits_and_neighbours(spark):
     assert fingerprint.compare_with_edits(documents(spark)).count() == len(odd_documents())
 
 
-def test_likeness_is_the_weighted_jaccard_similarity(spark):
-    """Texts made of repeated lines, so that terms have many weights; the mean error over many pairs must vanish."""
-    from pyspark.sql import functions as F
+def weighted_jaccard(a, b):
+    x, y = (Counter(tuple(w[k : k + 5]) for k in range(len(w) - 4)) for w in (a.split(), b.split()))
+    return sum((x & y).values()) / sum((x | y).values())
 
-    def terms(text):
-        words = text.split()
-        return Counter(tuple(words[k : k + 5]) for k in range(len(words) - 4))
 
-    draw, pairs, truth = random.Random(7), [], []
-    for k in range(150):
-        lines = [sentence(1000 * k + i, 12) for i in range(20)]
-        a, b = (" ".join(line for line in lines for _ in range(draw.choice((0, 1, 1, 2, 5)))) for _ in "ab")
-        x, y = terms(a), terms(b)
-        pairs.append((a, b))
-        truth.append(sum((x & y).values()) / sum((x | y).values()))
+def likeness_errors(spark, pairs):
+    """Estimated less true weighted Jaccard similarity of each pair of texts."""
+    from pyspark.sql import functions as F
+
     rows = spark.createDataFrame(pairs, "a string, b string")
     rows = fingerprint.with_signature(fingerprint.with_signature(rows, "a", "x"), "b", "y")
     got = np.array([r[0] for r in rows.select(fingerprint.likeness(F.col("x"), F.col("y"))).collect()])
-    assert abs((got - truth).mean()) < 0.03 and np.abs(got - truth).max() < 0.25
+    return got - [weighted_jaccard(a, b) for a, b in pairs]
+
+
+def test_likeness_is_the_weighted_jaccard_similarity(spark):
+    """Texts made of repeated lines, so that terms have many weights; the mean error over many pairs must vanish."""
+    draw, pairs = random.Random(7), []
+    for k in range(150):
+        lines = [sentence(1000 * k + i, 12) for i in range(20)]
+        pairs.append(tuple(" ".join(line for line in lines for _ in range(draw.choice((0, 1, 1, 2, 5)))) for _ in "ab"))
+    errors = likeness_errors(spark, pairs)
+    assert abs(errors.mean()) < 0.03 and np.abs(errors).max() < 0.25
+
+
+def test_heavy_terms_count_by_their_weight(spark):
+    """Texts that share little but one line, which is most of either as it is repeated so often."""
+    pairs = []
+    for k in range(60):
+        shared = f"{sentence(k, 6)} " * 60
+        pairs.append((shared + sentence(1000 + k, 150), shared + sentence(2000 + k, 150)))
+    errors = likeness_errors(spark, pairs)
+    assert abs(errors.mean()) < 0.03 and np.abs(errors).max() < 0.2
 
 
 def plain_fingerprint(text):

@@ -1,11 +1,12 @@
 """Text quality by the votes of the nearest labelled documents.
 
-A document becomes a histogram of surface terms: how its words are written
-(case, attached marks, length), whether they repeat the word before, and its
-most telling letters. Term weights and a singular value decomposition fitted on
-a bounded sample turn histograms into short latent vectors. Every document is
-compared with all labelled vectors by exact cosine, in blocks, and its nearest
-neighbours' labels are averaged with weights that grow with similarity.
+A document becomes a histogram of terms of two kinds: its words themselves, and how
+they are written (case, attached marks, length) and whether they repeat the word
+before. Weights by rarity and a singular value decomposition fitted on a bounded
+sample turn histograms into short latent vectors, in which texts are close that use
+words of the same company. Every document is compared with all labelled vectors by
+exact cosine, in blocks, and its nearest neighbours' labels are averaged with weights
+that grow with similarity.
 
 Null, empty and wordless texts are compared by their zero vector, which leaves
 the vote to the labels' overall share. With no labelled row, every score is one
@@ -16,6 +17,7 @@ each; an empty table gives no rows.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
@@ -30,7 +32,10 @@ from practicelab.llm.labelled import coded_words, held_out, training_sample
 from practicelab.llm.tables import read, text_chunks
 from practicelab.session import ship_package
 
-TERMS = 512
+#: Hashed terms for how words are written; those for the words themselves follow.
+SURFACE_TERMS = 512
+WORD_TERMS = 1 << 15
+TERMS = SURFACE_TERMS + WORD_TERMS
 WRITTEN = re.compile(r"([^\w\s]*)(.*?)([^\w\s]*)", re.DOTALL)
 
 
@@ -49,33 +54,68 @@ def surface_term(word: str) -> int:
     if any(c.isdigit() for c in core):
         case = "digits"
     long = len(core) > 20
-    return crc32(f"{before[:3]} {case} {long} {after[:3]}".encode()) % (TERMS // 2)
+    return crc32(f"{before[:3]} {case} {long} {after[:3]}".encode()) % (SURFACE_TERMS // 2)
 
 
-def histograms(texts: pa.Array) -> np.ndarray:
-    """Share of each surface term in each text; words that repeat the one before count in the upper half."""
+@lru_cache(1 << 18)
+def word_term(word: str) -> int:
+    """The hashed term of a word itself, whatever its case and attached marks."""
+    return SURFACE_TERMS + crc32((word.strip(string.punctuation).lower() or word).encode()) % WORD_TERMS
+
+
+@dataclass
+class Histograms:
+    """The filled cells of a matrix of texts by terms: the root of each term's share in a text."""
+
+    texts: int
+    text: np.ndarray
+    term: np.ndarray
+    root: np.ndarray
+
+    def times(self, columns: np.ndarray) -> np.ndarray:
+        """The matrix times one of terms by any columns."""
+        return np.stack([np.bincount(self.text, self.root * c[self.term], self.texts) for c in np.ascontiguousarray(columns.T)], 1)
+
+    def transposed_times(self, columns: np.ndarray) -> np.ndarray:
+        """The transposed matrix times one of texts by any columns."""
+        return np.stack([np.bincount(self.term, self.root * c[self.text], TERMS) for c in np.ascontiguousarray(columns.T)], 1)
+
+
+def histograms(texts: pa.Array) -> Histograms:
+    """Terms of all texts; of surface terms, words that repeat the one before count in the upper half."""
     words, codes, counts = coded_words(texts)
-    terms = np.fromiter(map(surface_term, words), np.int64, len(words))[codes]
-    again = np.concatenate([[False], codes[1:] == codes[:-1]])
+    surface = np.fromiter(map(surface_term, words), np.int64, len(words))[codes]
+    again = np.concatenate([[False], codes[1:] == codes[:-1]])[: len(codes)]
     again[(np.cumsum(counts) - counts)[counts > 0]] = False
-    doc = np.repeat(np.arange(len(counts)), counts)
-    cells = np.bincount(doc * TERMS + terms + again * (TERMS // 2), minlength=len(counts) * TERMS)
-    return cells.reshape(-1, TERMS) / np.maximum(counts, 1)[:, None]
+    row = np.repeat(np.arange(len(counts)), counts) * TERMS
+    named = np.fromiter(map(word_term, words), np.int64, len(words))[codes]
+    cells, n = np.unique(np.concatenate([row + surface + again * (SURFACE_TERMS // 2), row + named]), return_counts=True)
+    text, term = np.divmod(cells, TERMS)
+    return Histograms(len(counts), text, term, np.sqrt(n / counts[text]))
+
+
+def leading_directions(matrix: Histograms, weights: np.ndarray, dimensions: int, rounds: int = 4) -> np.ndarray:
+    """The first right singular vectors of the matrix with weighted terms, by subspace iteration from a fixed start."""
+    found = np.random.default_rng(0).standard_normal((TERMS, dimensions + 8))
+    for _ in range(rounds):
+        left = np.linalg.qr(matrix.times(weights[:, None] * found))[0]
+        found = np.linalg.qr(weights[:, None] * matrix.transposed_times(left))[0]
+    turn = np.linalg.svd(matrix.times(weights[:, None] * found), full_matrices=False)[2]
+    return found @ turn.T[:, :dimensions]
 
 
 @dataclass
 class QualityModel:
-    """Term weights, latent directions, and the labelled vectors with their labels and weights."""
+    """Latent directions of weighted terms, and the labelled vectors with their labels and weights."""
 
-    term_weights: np.ndarray
     directions: np.ndarray
     vectors: np.ndarray
     labels: np.ndarray
     weights: np.ndarray
     neighbours: int = 25
 
-    def latent(self, shares: np.ndarray) -> np.ndarray:
-        vectors = (np.sqrt(shares) * self.term_weights) @ self.directions
+    def latent(self, matrix: Histograms) -> np.ndarray:
+        vectors = matrix.times(self.directions)
         return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
     def score(self, texts: pa.Array, block: int = 256) -> np.ndarray:
@@ -92,20 +132,26 @@ class QualityModel:
         return np.concatenate(out) if out else np.zeros(0)
 
 
-def fit(texts: pa.Array, labels: np.ndarray, weights: np.ndarray, dimensions: int = 24) -> QualityModel:
+def fit(texts: pa.Array, labels: np.ndarray, weights: np.ndarray, dimensions: int = 64) -> QualityModel:
     """Weights by rarity, then the leading directions of the labelled histograms."""
     parts = [histograms(part) for part in text_chunks(texts, 1 << 20)]
-    surface_term.cache_clear()  # the driver, which fits, has no further use for it
-    shares = np.concatenate(parts) if parts else np.zeros((0, TERMS))
-    rarity = np.log((1 + len(shares)) / (1 + (shares > 0).sum(0))) + 0.2
-    matrix = np.sqrt(shares) * rarity
-    if len(shares):
-        # The right singular vectors, from a matrix whose size does not depend on the sample.
-        directions = np.linalg.eigh(matrix.T @ matrix)[1][:, ::-1][:, : min(dimensions, len(shares))]
-    else:
-        directions = np.zeros((TERMS, 1))
-    model = QualityModel(rarity, directions, np.zeros((0, directions.shape[1])), labels.astype(float), weights)
-    model.vectors = model.latent(shares)
+    firsts = np.cumsum([0, *(p.texts for p in parts)])
+    matrix = Histograms(
+        len(texts),
+        np.concatenate([np.zeros(0, np.int64), *(p.text + first for p, first in zip(parts, firsts))]),
+        np.concatenate([np.zeros(0, np.int64), *(p.term for p in parts)]),
+        np.concatenate([np.zeros(0), *(p.root for p in parts)]),
+    )
+    surface_term.cache_clear()  # the driver, which fits, has no further use for them
+    word_term.cache_clear()
+    rarity = np.log((1 + matrix.texts) / (1 + np.bincount(matrix.term, minlength=TERMS))) + 0.2
+    # Words are much rarer than ways to write them; both kinds get the same weight in total.
+    energy = np.bincount(matrix.term, matrix.root**2, TERMS) * rarity**2
+    for kind in (slice(0, SURFACE_TERMS), slice(SURFACE_TERMS, TERMS)):
+        rarity[kind] /= np.sqrt(max(energy[kind].sum(), 1e-9) / max(matrix.texts, 1))
+    directions = leading_directions(matrix, rarity, dimensions) if len(matrix.text) else np.zeros((TERMS, 1))
+    model = QualityModel((rarity[:, None] * directions).astype(np.float32), np.zeros((0, directions.shape[1])), labels.astype(float), weights)
+    model.vectors = model.latent(matrix)
     return model
 
 

@@ -1,6 +1,7 @@
 """Held-out accuracy of the text classifiers, odd rows, and the pipeline's laws."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,6 +26,17 @@ def test_held_out_accuracy(spark, data_dir, query, label):
     assert area > 0.9 and right > 0.95
 
 
+def test_quality_tells_texts_apart_by_their_words(spark):
+    """Made-up prose and made-up keyword lists, all in plain lower-case words, so that only the words differ."""
+    draw = random.Random(5)
+    prose = "the river was quiet and we walked along it until evening came over old hills".split()
+    keywords = "cheap watches discount pills casino bonus loans buy online best price free shipping deals".split()
+    docs = documents(spark, [(i, " ".join(draw.sample(prose if i % 2 else keywords, 10))) for i in range(200)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id long, quality int")
+    scores = docs.where("doc_id >= 100").select("doc_id", quality.quality_score(spark, quality.learn_quality(docs, labels))("text").alias("s")).collect()
+    assert len(scores) == 100 and all(r.s > 0.9 if r.doc_id % 2 else r.s < 0.1 for r in scores)
+
+
 def test_odd_rows_and_missing_labels(spark):
     docs = documents(spark)
     unlabelled = spark.createDataFrame([], "doc_id long, quality int, toxic int")

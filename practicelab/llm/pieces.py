@@ -18,7 +18,7 @@ repeated or null ids each; an empty table gives no rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -145,7 +145,7 @@ def text_parts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def encode(docs: DataFrame, model_file: str, common_units: int = COMMON_UNITS) -> DataFrame:
-    """``doc_id, ids`` of every row of ``doc_id, text``."""
+    """``doc_id, text, ids`` of every row of ``doc_id, text``."""
     spark = docs.sparkSession
     ship_package(spark)
     model, folder = PieceModel(model_file), new_run_dir(spark, "pieces")
@@ -194,25 +194,35 @@ def encode(docs: DataFrame, model_file: str, common_units: int = COMMON_UNITS) -
                 distinct = pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), np.frombuffer(b"".join(ids), np.int32))
                 placed = distinct.take(words.indices)
                 ends = placed.offsets.to_numpy()[np.concatenate([[0], np.cumsum(sizes)])]
-                yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "ids": pa.ListArray.from_arrays(ends, placed.values)})
+                placed = pa.ListArray.from_arrays(ends, placed.values)
+                yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "text": part.column("text"), "ids": placed})
 
-    return docs.join(rare, "key", "left").select("doc_id", "text", "units", "unit_ids").mapInArrow(place, "doc_id long, ids array<int>")
+    return docs.join(rare, "key", "left").select("doc_id", "text", "units", "unit_ids").mapInArrow(place, "doc_id long, text string, ids array<int>")
 
 
-def decode(encoded: DataFrame, model_file: str) -> DataFrame:
-    """``doc_id, text`` from ``doc_id, ids``. Null ids give a null text; the model's space sign comes back as a space."""
-    shared = encoded.sparkSession.sparkContext.broadcast(PieceModel(model_file).data)
+def decoded(spark: SparkSession, model_file: str) -> Callable[[str], Column]:
+    """A column function that gives the text of ids. Null ids give a null text; the model's space sign comes back as a space."""
+    shared = spark.sparkContext.broadcast(PieceModel(model_file).data)
 
     @F.arrow_udf("string")
     def text(ids: pa.Array) -> pa.Array:
         from sentencepiece import SentencePieceProcessor
 
         library = SentencePieceProcessor(model_proto=shared.value)
-        return pa.array([None if i is None else library.decode(i) for i in ids.to_pylist()], pa.string())
+        return pa.array([library.decode(i.as_py()) if i.is_valid else None for i in ids], pa.string())
+
+    return text
 
-    return encoded.select("doc_id", text("ids").alias("text"))
+
+def decode(encoded: DataFrame, model_file: str) -> DataFrame:
+    """``doc_id, text`` from ``doc_id, ids``."""
+    return encoded.select("doc_id", decoded(encoded.sparkSession, model_file)("ids").alias("text"))
 
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The ids of every document's whole text."""
-    return encode(read(spark, root, "documents", "doc_id", "text"), tokenizer_file("piece_bpe_32k.model"))
+    """The ids of every document's whole text, the digest of the text they decode to, and whether it is the document's."""
+    file = tokenizer_file("piece_bpe_32k.model")
+    rows = encode(read(spark, root, "documents", "doc_id", "text"), file).withColumn("decoded", decoded(spark, file)("ids"))
+    return rows.select(
+        "doc_id", "ids", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"), (F.col("decoded") == F.col("text")).alias("same_text")
+    )

@@ -88,6 +88,14 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark):
     assert texts == sorted((str(i), (t or "").replace("▁", " ")) for i, t in odd_documents())
 
 
+def test_every_document_is_decoded_again(spark, tmp_path):
+    documents(spark).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = pieces.encoded_documents(spark, str(tmp_path)).collect()
+    texts = [(str(i), t or "", (t or "").replace("▁", " ")) for i, t in odd_documents()]
+    want = sorted((i, hashlib.sha256(back.encode()).hexdigest(), back == t) for i, t, back in texts)
+    assert sorted((str(r.doc_id), r.decoded_sha256, r.same_text) for r in rows) == want
+
+
 def test_unigram_models_take_the_likeliest_path(spark, tmp_path):
     from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2 as protocol
 

@@ -5,8 +5,8 @@ intervals of validity, and a capture is matched with the entries that were activ
 when it was fetched, not with today's.
 
 An entry's rule is a domain, which covers its subdomains, or a domain and the first
-section of a path (``example.com/ads``). A capture looks up the few rules that could
-cover it, so matching is an equality join.
+sections of a path (``example.com/ads/banner``). A capture looks up the few rules that
+could cover it, so matching is an equality join.
 
 Captures with a null or unreadable URL or a null time match nothing and stay, as do
 repeated rows, each; entries with a null rule, list or date are left out, repeated
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HOST = r"^(?i)[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
-SECTION = r"^[^/]*//[^/?#]*/([^/?#]+)"
+PATH = r"^[^/]*//[^/?#]*/([^/?#][^?#]*)"
 
 
 def validity(entries: DataFrame) -> DataFrame:
@@ -32,11 +32,13 @@ def validity(entries: DataFrame) -> DataFrame:
 
 
 def covering_rules(url: Column) -> Column:
-    """All rules that would cover a URL: its host and the domains above it, alone and with the path's first section."""
+    """All rules that would cover a URL: its host and the domains above it, alone and with the path's first sections, one to all."""
     labels = F.split(F.rtrim(F.lower(F.regexp_extract(url, HOST, 1)), F.lit(".")), r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    section = F.lower(F.regexp_extract(url, SECTION, 1))
-    return F.when(section == "", domains).otherwise(F.concat(domains, F.transform(domains, lambda d: F.concat(d, F.lit("/"), section))))
+    sections = F.split(F.rtrim(F.lower(F.regexp_extract(url, PATH, 1)), F.lit("/")), "/")
+    paths = F.transform(F.sequence(F.lit(1), F.size(sections)), lambda i: F.array_join(F.slice(sections, F.lit(1), i), "/"))
+    below = F.flatten(F.transform(domains, lambda d: F.transform(paths, lambda p: F.concat(d, F.lit("/"), p))))
+    return F.when(F.get(sections, F.lit(0)) == "", domains).otherwise(F.concat(domains, below))
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:

@@ -70,6 +70,15 @@ def test_captures_meet_the_entries_of_their_day(spark):
         assert r.rule == max((rule for rule, _ in active), key=lambda x: (len(x), x), default=None)
 
 
+def test_entries_with_deeper_paths_cover_what_lies_below(spark):
+    # Made-up entries and captures.
+    day = dt.datetime(2024, 1, 1)
+    listed = spark.createDataFrame([("example.com/ads/banner", "spam", day, True)], "rule string, list string, dated timestamp, listed boolean")
+    covered = {"http://a.example.com/ads/banner/1.png?x=/y": True, "http://example.com/Ads/banner/": True, "http://example.com/ads/banners": False, "http://example.com/ads": False}
+    table = spark.createDataFrame([(u, day) for u in covered], "url string, fetched_at timestamp")
+    assert {r.url: r.listed for r in url_lists.judge_captures(table, listed).collect()} == covered
+
+
 def test_top_k_equals_all_products(spark):
     # Made-up vectors: many ties, a second copy of each of some rows, and rows that take no part.
     draw = random.Random(9)

@@ -43,6 +43,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Anything that some library takes for white space.
 BLANK = r"\s\p{Z}\x0b\x1c-\x1f\x{85}"
 AT_SPACE = regex.compile(r"(?<=[^\s\x1c-\x1f]) (?=[^\s\x1c-\x1f])")
+#: Bytes of text aligned at a time; a worker needs about a hundred times as much memory for it.
+AT_ONCE = 2 << 20
 #: Pairs of ids whose counts are broadcast.
 COMMON_PAIRS = 500_000
 ALIGNED = "doc_id long, n_a int, n_b int, n_groups int, n_links int, groups_sha256 string, links array<long>"
@@ -173,7 +175,7 @@ def align(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = tokens_of(ByteTokens, byte_file), tokens_of(PieceTokens, piece_file)
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", AT_ONCE):
                 cut = text_parts(part.column("text"))
                 coded, sizes = cut.flatten().dictionary_encode(), pc.list_value_length(cut).to_numpy().astype(np.int64)
                 aligned, codes = AlignedParts(coded.dictionary, a, b), coded.indices.to_numpy()

@@ -35,10 +35,10 @@ def text_chunks(texts: pa.Array, max_bytes: int = 8 << 20) -> Iterator[pa.Array]
         yield texts.slice(start)
 
 
-def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in the slices that :func:`text_chunks` makes of its text column."""
     start = 0
-    for texts in text_chunks(batch.column(column)):
+    for texts in text_chunks(batch.column(column), max_bytes):
         yield batch.slice(start, len(texts))
         start += len(texts)
 

@@ -102,6 +102,7 @@ def keep_one_of_each_text(docs: DataFrame, block: int = BLOCK) -> DataFrame:
     named = name_texts(docs.withColumn("text_sha256", F.sha2(F.col("text").cast("binary"), 256)), "text", run, block)
     named = docs.sparkSession.read.parquet(write_table(named, f"{run}/named"))
     groups = named.groupBy("n_blocks", "name").agg(F.max(F.struct("doc_id", "row")).alias("keep"), F.count("*").alias("group_size"))
+    groups = docs.sparkSession.read.parquet(write_table(groups, f"{run}/groups"))  # read as it is, a join can split large groups
     return named.join(groups, ["n_blocks", "name"]).select(
         "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("keep.row")).alias("kept"), "text_sha256"
     )

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from practicelab.llm.labelled import coded_words, held_out, training_sample
 from practicelab.llm.tables import read, text_chunks
+from practicelab.llm.worker_memory import remember
 from practicelab.session import ship_package
 
 #: Hashed terms for how words are written; those for the words themselves follow.
@@ -63,6 +64,11 @@ def word_term(word: str) -> int:
     return SURFACE_TERMS + crc32((word.strip(string.punctuation).lower() or word).encode()) % WORD_TERMS
 
 
+def forget_terms() -> None:
+    surface_term.cache_clear()
+    word_term.cache_clear()
+
+
 @dataclass
 class Histograms:
     """The filled cells of a matrix of texts by terms: the root of each term's share in a text."""
@@ -142,8 +148,7 @@ def fit(texts: pa.Array, labels: np.ndarray, weights: np.ndarray, dimensions: in
         np.concatenate([np.zeros(0, np.int64), *(p.term for p in parts)]),
         np.concatenate([np.zeros(0), *(p.root for p in parts)]),
     )
-    surface_term.cache_clear()  # the driver, which fits, has no further use for them
-    word_term.cache_clear()
+    forget_terms()  # the driver, which fits, has no further use for them
     rarity = np.log((1 + matrix.texts) / (1 + np.bincount(matrix.term, minlength=TERMS))) + 0.2
     # Words are much rarer than ways to write them; both kinds get the same weight in total.
     energy = np.bincount(matrix.term, matrix.root**2, TERMS) * rarity**2
@@ -167,6 +172,7 @@ def quality_score(spark: SparkSession, model: QualityModel) -> Callable[[str], C
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
+        remember("quality", forget_terms)
         parts = [shared.value.score(part) for part in text_chunks(texts)]
         return pa.array(np.concatenate(parts) if parts else np.zeros(0))
 

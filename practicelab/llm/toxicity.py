@@ -4,8 +4,9 @@ Labels come per document, so training first labels tokens: words and word
 beginnings that many toxic documents share and hardly any other. The field then
 learns from those sequences how words, their beginnings and their neighbours
 signal a toxic token. Forward and backward passes give each token's marginal
-probability; a document's score is a logistic function of their sum, and tokens
-above one half are its offending spans.
+probability; a document's score is a logistic function of how large a share of its
+words is toxic, and tokens above one half are its offending spans. The share is what
+tells long harmless texts, in which some word is mistaken, from toxic ones.
 
 Null, empty and wordless texts score as documents without a toxic token. With
 no labelled rows of both kinds, every score is the share of toxic labels (zero
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 
 from practicelab.llm.labelled import coded_words, held_out, training_sample
 from practicelab.llm.tables import read, text_chunks
+from practicelab.llm.worker_memory import remember
 from practicelab.session import ship_package
 
 #: Weights are shared by the features whose hash is equal.
@@ -36,6 +38,8 @@ FEATURES = 1 << 18
 #: A word's features: all of it, and its beginnings of these lengths.
 BEGINNINGS = (3, 4, 5, 6, 7)
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+#: Marginals below this are taken for noise.
+TELLING = 0.2
 
 
 @lru_cache(1 << 18)
@@ -104,15 +108,18 @@ class ToxicModel:
         return out
 
     def scores(self, marginals: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        x = toxic_mass(marginals, counts)
+        x = toxic_share(marginals, counts)
         return 1 / (1 + np.exp(-np.clip(self.slope * x + self.level, -30, 30)))
 
 
-def toxic_mass(marginals: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Log of each text's expected number of toxic words, floored at a hundredth."""
-    upto = np.concatenate([[0], np.cumsum(marginals)])
+def toxic_share(marginals: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Log of the share of toxic words in each text, as if a tenth of one and a hundred harmless ones were added.
+
+    Words that are hardly toxic count for nothing, however many there are.
+    """
+    upto = np.concatenate([[0], np.cumsum(np.where(marginals >= TELLING, marginals, 0))])
     ends = np.cumsum(counts)
-    return np.log(0.01 + np.maximum(0, upto[ends] - upto[ends - counts]))
+    return np.log((0.1 + np.maximum(0, upto[ends] - upto[ends - counts])) / (100 + counts))
 
 
 def block_positions(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -178,7 +185,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, passes: int = 40
         model.bias += move[FEATURES]
         model.steps += move[FEATURES + 1 :].reshape(2, 2)
     words, codes, counts = coded_words(whole.filter(pa.array(kept)))
-    x, toxic, weight = toxic_mass(model.marginals(model.emissions(words), codes, counts), counts), document[kept], weight[kept]
+    x, toxic, weight = toxic_share(model.marginals(model.emissions(words), codes, counts), counts), document[kept], weight[kept]
     design, beta = np.stack([x, np.ones_like(x)], 1), np.zeros(2)
     for _ in range(30):  # Newton's steps for the document's logistic function
         p = 1 / (1 + np.exp(-np.clip(design @ beta, -30, 30)))
@@ -207,6 +214,7 @@ def toxicity(spark: SparkSession, model: ToxicModel) -> Callable[[str], Column]:
 
     @F.arrow_udf("score double, spans array<struct<start:int,end:int>>")
     def assess(texts: pa.Array) -> pa.Array:
+        remember("toxicity", word_features.cache_clear)
         fitted: ToxicModel = shared.value
         scores, spans = [np.zeros(0)], []
         for part in text_chunks(texts):

@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from practicelab.llm.tables import tokenizer_file
+from practicelab.llm.worker_memory import remember
 
 #: Letters whose lower case and composed form are one fixed letter, then ASCII punctuation.
 PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[!-/:-@\[-^`{-~]*$"
@@ -97,6 +98,7 @@ _ENCODERS: dict[str, WordEncoder] = {}
 
 def encoder(model_file: str) -> WordEncoder:
     """This worker's encoder for a model file, kept between tasks."""
+    remember("encoder", _ENCODERS.clear)
     if model_file not in _ENCODERS:
         _ENCODERS[model_file] = WordEncoder(model_file)
     return _ENCODERS[model_file]

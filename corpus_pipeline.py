@@ -3,6 +3,11 @@
 Each stage takes what the one before kept, as written Parquet: junk goes, then
 toxic documents, then all but one of each group of near-duplicates; what is
 left is packed.
+
+Rows are told apart by keys of the pipeline's own, so documents that share an id, or
+have none, are judged each. Null and empty texts are no junk and not toxic as far as
+labels don't say otherwise; being equal, one of them stays. An empty table gives an
+empty packing.
 """
 
 from __future__ import annotations
@@ -32,10 +37,16 @@ def keep_harmless(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group; rows without an id are kept."""
-    groups = simhash.near_duplicate_groups(docs.select("doc_id", "text").where("doc_id is not null"))
-    first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    """The first row of each near-duplicate group, in the order in which the rows are stored."""
+    row = "row"
+    while row in docs.columns:
+        row += "_"
+    # Written, as numbers may differ when the rows are read again.
+    numbered = write_table(docs.withColumn(row, F.monotonically_increasing_id()), f"{new_run_dir(spark, 'corpus')}/numbered")
+    numbered = spark.read.parquet(numbered)
+    groups = simhash.near_duplicate_groups(numbered.select(F.col(row).alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias(row))
+    return numbered.join(first, row, "left_semi").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

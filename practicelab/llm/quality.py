@@ -144,10 +144,11 @@ def fit(texts: pa.Array, labels: np.ndarray, weights: np.ndarray, dimensions: in
     firsts = np.cumsum([0, *(p.texts for p in parts)])
     matrix = Histograms(
         len(texts),
-        np.concatenate([np.zeros(0, np.int64), *(p.text + first for p, first in zip(parts, firsts))]),
-        np.concatenate([np.zeros(0, np.int64), *(p.term for p in parts)]),
-        np.concatenate([np.zeros(0), *(p.root for p in parts)]),
+        np.concatenate([np.zeros(0, np.int32), *((p.text + first).astype(np.int32) for p, first in zip(parts, firsts))]),
+        np.concatenate([np.zeros(0, np.int32), *(p.term.astype(np.int32) for p in parts)]),
+        np.concatenate([np.zeros(0, np.float32), *(p.root.astype(np.float32) for p in parts)]),
     )
+    del parts  # as large as the matrix
     forget_terms()  # the driver, which fits, has no further use for them
     rarity = np.log((1 + matrix.texts) / (1 + np.bincount(matrix.term, minlength=TERMS))) + 0.2
     # Words are much rarer than ways to write them; both kinds get the same weight in total.
@@ -173,7 +174,7 @@ def quality_score(spark: SparkSession, model: QualityModel) -> Callable[[str], C
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         remember("quality", forget_terms)
-        parts = [shared.value.score(part) for part in text_chunks(texts)]
+        parts = [shared.value.score(part) for part in text_chunks(texts, 2 << 20)]
         return pa.array(np.concatenate(parts) if parts else np.zeros(0))
 
     return score

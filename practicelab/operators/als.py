@@ -45,9 +45,9 @@ def encode_ids(outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 @dataclass
 class FactorModel:
-    """A fitted ALS model with the dictionaries that translate its codes."""
+    """A fitted ALS model with the dictionaries that translate its codes; without any rating there is no model."""
 
-    model: ALSModel
+    model: ALSModel | None
     users: DataFrame
     questions: DataFrame
 
@@ -63,6 +63,8 @@ def fit_als(ratings: DataFrame, users: DataFrame, questions: DataFrame, seed: in
     coded = ratings.join(u, "userId").join(q, "questionId").select("u", "q", F.col("rating").cast("float"))
     # The order of rows decides how factors are summed, so it must not depend on the cluster.
     coded = coded.repartitionByRange(blocks, "u", "q").sortWithinPartitions("u", "q").checkpoint()
+    if coded.isEmpty():
+        return FactorModel(None, users, questions)
     als = ALS(
         rank=RANK, maxIter=MAX_ITER, regParam=REG_PARAM, alpha=ALPHA, implicitPrefs=True,
         userCol="u", itemCol="q", ratingCol="rating", coldStartStrategy="drop", seed=seed,
@@ -73,6 +75,8 @@ def fit_als(ratings: DataFrame, users: DataFrame, questions: DataFrame, seed: in
 
 def factors(fm: FactorModel) -> DataFrame:
     """``kind, id, features``: the fitted factor of every rated user and question, by original id."""
+    if fm.model is None:
+        return fm.users.sparkSession.createDataFrame([], "kind string, id bigint, features array<float>")
     u = fm.model.userFactors.withColumnRenamed("id", "idx").join(fm.users, "idx")
     q = fm.model.itemFactors.withColumnRenamed("id", "idx").join(fm.questions, "idx")
     return u.select("kind", "id", "features").unionByName(q.select("kind", "id", "features"))
@@ -89,6 +93,8 @@ def _decode(recs: DataFrame, fm: FactorModel) -> DataFrame:
 
 def recommend(fm: FactorModel, k: int = 10) -> DataFrame:
     """``userId, questionId, alsScore``: each rated user's k highest-scoring rated questions."""
+    if fm.model is None:
+        return fm.users.sparkSession.createDataFrame([], "userId bigint, questionId bigint, alsScore float")
     return _decode(fm.model.recommendForAllUsers(k), fm)
 
 

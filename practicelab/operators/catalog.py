@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from practicelab.functions import json as J
 from practicelab.functions.text import contains_ci
+from practicelab.operators.numbering import dense_number
 from practicelab.schemas import BAD_INPUT, NOT_ALLOWED, NOT_FOUND
 
 #: Largest page a public list may request.
@@ -223,6 +224,26 @@ def attempt_history(submissions: DataFrame, page_size: int = 10) -> DataFrame:
     )
 
 
+def attempt_pages(submissions: DataFrame, size: int = 10) -> DataFrame:
+    """Every live attempt with its ``page`` and ``position`` in the history of its user and question, newest first.
+
+    ``total`` counts the pair's attempts. Rows are numbered in one order over all pairs, by
+    sorted ranges, so a pair with very many attempts never has to fit one task.
+    """
+    v = J.parse("judgeInfo")
+    live = submissions.filter(F.col("isDelete") == 0).select(
+        "id", "userId", "questionId", "language", "status", "createTime",
+        J.integer_field(v, "memory").alias("useMemory"), J.integer_field(v, "time").alias("useTime"),
+    )
+    at = dense_number(live, ["userId", "questionId", F.col("createTime").desc(), F.col("id").desc()], "at")
+    pairs = at.groupBy("userId", "questionId").agg(F.min("at").alias("first"), F.count("*").alias("total"))
+    place = F.col("at") - F.col("first")
+    return at.join(pairs, ["userId", "questionId"]).select(
+        "id", "userId", "questionId", "language", "status", "createTime", "useMemory", "useTime",
+        (F.floor(place / size) + 1).alias("page"), (place % size + 1).cast("int").alias("position"), "total",
+    )
+
+
 def _reject(code: int, reason: str) -> Column:
     return F.struct(F.lit(code).alias("code"), F.lit(reason).alias("reason"))
 

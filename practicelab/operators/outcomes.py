@@ -8,7 +8,7 @@ Lenient success looks at the message only; strict success also needs
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -52,6 +52,11 @@ def solved_pairs(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def first_solved_from(outcomes: DataFrame, since: Column) -> DataFrame:
+    """``userId, questionId`` of pairs whose first success is not before ``since``."""
+    return solved_pairs(outcomes).where(F.col("firstSolved") >= since).select("userId", "questionId")
+
+
 def solved_keys(outcomes: DataFrame, strict: bool) -> DataFrame:
     """Distinct ``(userId, questionId)`` solved by the lenient or the strict definition."""
     cond = is_strict_success() if strict else F.col("isSuccess")

@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 
 from practicelab.functions import json as J
 from practicelab.functions.text import is_blank, utf16_length
+from practicelab.operators.catalog import soft_delete
 from practicelab.schemas import BAD_INPUT, NOT_ALLOWED, NOT_FOUND
 
 TITLE_MAX = 80
@@ -232,6 +233,22 @@ def apply_user_edits(users: DataFrame, edits: DataFrame) -> tuple[DataFrame, Dat
     return snap, refused
 
 
+def delete_rows(table: DataFrame, requests: DataFrame, users: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Soft-delete the rows of ``table`` that requests name by ``id``. Returns ``(snapshot, refused)``.
+
+    With ``users``, a request's ``actorId`` must be a live admin among them (else 40101), as they
+    were before the batch. Ids must be positive (else 40000). Unknown and already deleted rows and
+    repeated requests change nothing; nothing cascades.
+    """
+    code = F.when(F.coalesce(F.col("id") <= 0, F.lit(True)), F.lit(BAD_INPUT))
+    if users is not None:
+        admins = users.filter((F.col("isDelete") == 0) & (F.col("userRole") == "admin")).select(F.col("id").alias("actorId"), F.lit(True).alias("isAdmin"))
+        requests = requests.join(admins, "actorId", "left")
+        code = F.when(F.col("isAdmin").isNull(), F.lit(NOT_ALLOWED)).otherwise(code)
+    requests = requests.withColumn("code", code).drop("isAdmin")
+    return soft_delete(table, requests.filter(F.col("code").isNull())), requests.filter(F.col("code").isNotNull())
+
+
 def add_comments(requests: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accept comments whose content is non-null and at most 100 UTF-16 units. Returns ``(decisions, rows)``.
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from practicelab.operators import als as A
 from practicelab.operators import lists as L
 from practicelab.operators import outcomes as O
-from practicelab.plans.recommend import content_from_outcomes
-from practicelab.sources.publish import new_run_dir, publish, write_outputs, write_table
+from practicelab.plans.recommend import content_from_outcomes, tag_from_outcomes
+from practicelab.sources.publish import new_run_dir, publish, published_table, read_published, write_outputs, write_table
 from practicelab.sources.tables import read_table
 
 #: Seed of the factor model and of the random fallback lists.
@@ -60,26 +60,30 @@ def als_recommend_unsolved(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(write_table(A.recommend_unsolved(fm, solved, 10), f"{run_dir}/als"))
 
 
+def write_blended(spark: SparkSession, outs: DataFrame, questions: DataFrame, run_dir: str) -> dict[str, str]:
+    """ALS picks, content picks and their blend, ten per user, from written outcomes; returns the paths.
+
+    The model is fitted once; each stage reads the previous stage's written output.
+    """
+    als_path = write_table(A.recommend(_model(spark, outs, run_dir), 10), f"{run_dir}/als")
+    content_path = write_table(content_from_outcomes(outs, questions), f"{run_dir}/content")
+    blended = L.top_positions(
+        L.blend_max(spark.read.parquet(als_path), spark.read.parquet(content_path)), "finalScore", 10
+    ).select("userId", "questionId", "finalScore", F.col("position").cast("int").alias("position"))
+    return {"als": als_path, "content": content_path, "final": write_table(blended, f"{run_dir}/final")}
+
+
 def run_hybrid_recommend_job(
     spark: SparkSession, root: str, target: str | None = None, run_dir: str | None = None
 ) -> dict[str, str]:
     """Blend ALS and content picks, keep ten per user, publish one JSON list per user.
 
-    The model is fitted once; each stage reads the previous stage's written
-    output. The published table changes only when the new version commits.
+    The lists replace those at ``target`` when the new version commits.
     """
     run_dir = run_dir or new_run_dir(spark, "hybrid_recommend_job")
-    outs = _outcomes(spark, root, run_dir)
-    fm = _model(spark, outs, run_dir)
-    als_path = write_table(A.recommend(fm, 10), f"{run_dir}/als")
-    qs = read_table(spark, root, "question")
-    content_path = write_table(content_from_outcomes(outs, qs), f"{run_dir}/content")
-    blended = L.top_positions(
-        L.blend_max(spark.read.parquet(als_path), spark.read.parquet(content_path)), "finalScore", 10
-    ).select("userId", "questionId", "finalScore", F.col("position").cast("int").alias("position"))
-    final_path = write_table(blended, f"{run_dir}/final")
-    published = publish(L.pack_scored_lists(spark.read.parquet(final_path)), target or f"{run_dir}/question_recommendations")
-    return {"als": als_path, "content": content_path, "final": final_path, "published": published}
+    paths = write_blended(spark, _outcomes(spark, root, run_dir), read_table(spark, root, "question"), run_dir)
+    lists = L.pack_scored_lists(spark.read.parquet(paths["final"]))
+    return paths | {"published": publish(lists, target or published_table(spark, "question_recommendations"))}
 
 
 def hybrid_recommend_job(spark: SparkSession, root: str) -> DataFrame:
@@ -87,6 +91,23 @@ def hybrid_recommend_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(run_hybrid_recommend_job(spark, root)["final"])
 
 
+def serve_published(spark: SparkSession, root: str, target: str) -> DataFrame:
+    """What every live user is shown from the table published at ``target``: their list's live questions, or random ones."""
+    users, questions = read_table(spark, root, "oj_user"), read_table(spark, root, "question")
+    return L.resolve_recommendations(users, read_published(spark, target), questions, 10, SEED)[0]
+
+
+def recommendation_refresh_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Publishes new blended lists over the old ones, then serves every live user from the published table.
+
+    Returns ``userId, questionId, source, position, finalScore``, as written.
+    """
+    target = target or published_table(spark, "question_recommendations")
+    run_dir = new_run_dir(spark, "recommendation_refresh_job")
+    run_hybrid_recommend_job(spark, root, target, run_dir)
+    return spark.read.parquet(write_table(serve_published(spark, root, target), f"{run_dir}/served"))
+
+
 def resolve_recommendations_with_rejects(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     users, lists, qs = (read_table(spark, root, n) for n in ("oj_user", "question_recommendations", "question"))
     return L.resolve_recommendations(users, lists, qs, 10, SEED)
@@ -98,7 +119,7 @@ def resolve_recommendations(spark: SparkSession, root: str) -> DataFrame:
     Writes the rows and the rejected users (code 50000); returns the written rows.
     """
     rows, rejected = resolve_recommendations_with_rejects(spark, root)
-    paths = write_outputs(spark, "resolve_recommendations", {"rows": rows, "rejected": rejected})
+    paths = write_outputs(spark, "resolve_recommendations", {"rows": rows.drop("finalScore"), "rejected": rejected})
     return spark.read.parquet(paths["rows"])
 
 
@@ -112,3 +133,19 @@ def recommendation_list_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per stored list: decode state and counts of live, deleted, unknown, null and repeated entries."""
     lists, qs = read_table(spark, root, "question_recommendations"), read_table(spark, root, "question")
     return L.recommendation_list_audit(lists, qs)
+
+
+#: Lists are computed from what came before this time and judged by what came after.
+CUTOFF = "2024-10-01 00:00:00+00:00"
+
+
+def recommender_backtest(spark: SparkSession, root: str, cutoff: str = CUTOFF) -> DataFrame:
+    """Precision and recall of each recommender's lists as of ``cutoff``, by what users went on to solve."""
+    run_dir, questions = new_run_dir(spark, "recommender_backtest"), read_table(spark, root, "question")
+    at = F.to_timestamp(F.lit(cutoff))
+    outs = _outcomes(spark, root, run_dir)
+    past = outs.where(F.col("createTime") < at)
+    paths = write_blended(spark, past, questions, run_dir)
+    paths["tag"] = write_table(tag_from_outcomes(past, questions), f"{run_dir}/tag")
+    listed = {method: spark.read.parquet(paths[name]) for method, name in (("tag", "tag"), ("content", "content"), ("hybrid", "final"))}
+    return L.list_accuracy(listed, O.first_solved_from(outs, at))

@@ -10,6 +10,7 @@ from practicelab.operators import grading as G
 from practicelab.schemas import GRADED, WAITING
 from practicelab.sources.publish import new_run_dir, write_outputs, write_table
 from practicelab.sources.tables import read_table
+from practicelab.streaming.intake import ingest_submissions
 
 
 def _tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -103,3 +104,40 @@ def apply_verdicts(spark: SparkSession, root: str) -> DataFrame:
     verdicts, _ = waiting_verdicts(spark, root)
     snapshot = write_table(G.apply_verdicts(subs, verdicts), f"{new_run_dir(spark, 'apply_verdicts')}/question_submit")
     return spark.read.parquet(snapshot).select("id", "status", "message", "memory", "time")
+
+
+def run_submission_cycle(
+    intake: DataFrame, submissions: DataFrame, questions: DataFrame, executions: DataFrame, run_dir: str
+) -> dict[str, str]:
+    """Add accepted requests to the submissions, then grade everything that waits and has a reply; returns the paths written.
+
+    A request whose id the submissions already hold adds nothing, so running again on the
+    written snapshot adds and grades nothing either.
+    """
+    spark = submissions.sparkSession
+    accepted, rejected = ingest_submissions(intake, questions)
+    added = write_table(accepted.join(submissions.select("id"), "id", "left_anti"), f"{run_dir}/added")
+    paths = {"added": added, "rejected": write_table(rejected, f"{run_dir}/rejected")}
+    table = submissions.unionByName(spark.read.schema(submissions.schema).parquet(added))
+    waiting = table.filter((F.col("isDelete") == 0) & (F.col("status") == WAITING))
+    chosen = waiting.select(F.col("id").alias("submissionId"), "language", "questionId").join(G.first_replies(executions), "submissionId")
+    paths["results"] = write_table(G.grade_results(chosen, questions), f"{run_dir}/results")
+    verdicts, ungraded = G.split_results(spark.read.parquet(paths["results"]))
+    snapshot = G.apply_verdicts(table, verdicts).drop("message", "memory", "time")
+    return paths | {
+        "grading_rejected": write_table(ungraded, f"{run_dir}/grading_rejected"),
+        "question_submit": write_table(snapshot, f"{run_dir}/question_submit"),
+    }
+
+
+def submission_cycle_job(spark: SparkSession, root: str) -> DataFrame:
+    """From intake to verdict in one run; returns every row of the written submissions.
+
+    Columns ``id, isNew, status, message, memory, time``; new rows came from the intake.
+    """
+    paths = run_submission_cycle(read_table(spark, root, "submit_intake"), *_tables(spark, root), new_run_dir(spark, "submission_cycle_job"))
+    rows, added = spark.read.parquet(paths["question_submit"]), spark.read.parquet(paths["added"])
+    message, memory, time = G.info_fields("judgeInfo")
+    return rows.join(added.select("id", F.lit(True).alias("isNew")), "id", "left").select(
+        "id", F.coalesce("isNew", F.lit(False)).alias("isNew"), "status", message.alias("message"), memory.alias("memory"), time.alias("time")
+    )

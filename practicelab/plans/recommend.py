@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 from practicelab.operators import outcomes as O
 from practicelab.operators import tags as TG
 from practicelab.operators.lists import pack_id_lists
-from practicelab.sources.publish import checkpoint_root, new_run_dir, publish, write_table
+from practicelab.sources.publish import new_run_dir, publish, published_table, write_table
 from practicelab.sources.tables import read_table
 
 
@@ -80,7 +80,12 @@ def tag_recommend(submissions: DataFrame, questions: DataFrame, k: int = 10) ->
     Weights are ln(1 + failed attempts) per tag; solved pairs (lenient success)
     are removed before ranking; ties share a rank.
     """
-    pairs = TG.materialised_pair_stats(O.attempt_outcomes(submissions))
+    return tag_from_outcomes(O.attempt_outcomes(submissions), questions, k)
+
+
+def tag_from_outcomes(outcomes: DataFrame, questions: DataFrame, k: int = 10) -> DataFrame:
+    """The tag job's picks from already derived outcomes (see :func:`tag_recommend`)."""
+    pairs = TG.materialised_pair_stats(outcomes)
     weights = TG.weights_from(pairs, TG.question_tags(questions), signed=False)
     return TG.top_k_candidates(weights, TG.question_tagsets(questions), TG.solved_from(pairs, False), k, "matchScore")
 
@@ -169,8 +174,7 @@ def tag_lists(ranked: DataFrame) -> DataFrame:
 def tag_lists_published(spark: SparkSession, root: str) -> DataFrame:
     """Replaces the published lists by today's: one JSON list of question ids per user, ordered by rank then id."""
     subs, qs = _inputs(spark, root)
-    target = f"{checkpoint_root(spark)}/published/tag_recommendations"
-    return spark.read.parquet(publish(tag_lists(tag_recommend(subs, qs)), target))
+    return spark.read.parquet(publish(tag_lists(tag_recommend(subs, qs)), published_table(spark, "tag_recommendations")))
 
 
 def run_tag_recommend_job(
@@ -193,7 +197,7 @@ def run_tag_recommend_job(
         f"{run_dir}/ranked",
     )
     ranked = spark.read.parquet(ranked_path)
-    published = publish(tag_lists(ranked), target or f"{run_dir}/tag_recommendations")
+    published = publish(tag_lists(ranked), target or published_table(spark, "tag_recommendations"))
     diag = write_table(diagnostics_from(pairs, qs, weights, tagsets, ranked), f"{run_dir}/diagnostics")
     return {"ranked": ranked_path, "published": published, "diagnostics": diag}
 

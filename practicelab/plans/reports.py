@@ -187,6 +187,12 @@ def user_page(spark: SparkSession, root: str) -> DataFrame:
     return C.user_page(users, USER_SEARCH, USER_PAGE)
 
 
+def attempt_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page of each user's live attempts on each question, newest first."""
+    (subs,) = _t(spark, root, "question_submit")
+    return C.attempt_pages(subs)
+
+
 def attempt_history(spark: SparkSession, root: str) -> DataFrame:
     """For every attempted (user, question), the newest ten live attempts with the pair's total."""
     (subs,) = _t(spark, root, "question_submit")

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from practicelab.operators import threads as TH
-from practicelab.operators.catalog import soft_delete
 from practicelab.operators import upkeep as U
 from practicelab.sources.publish import new_run_dir, write_outputs, write_table
 from practicelab.sources.tables import read_table
@@ -109,6 +107,19 @@ def run_add_comments(spark: SparkSession, root: str, requests: DataFrame, run_di
     }
 
 
+def run_delete_comments(spark: SparkSession, root: str, requests: DataFrame, run_dir: str | None = None) -> dict[str, str]:
+    """Write the comment snapshot after a batch of delete requests (``id``), and the refused ones."""
+    snapshot, refused = U.delete_rows(read_table(spark, root, "question_comment"), requests)
+    return write_outputs(spark, "delete_comments", {"question_comment": snapshot, "refused": refused}, run_dir)
+
+
+def run_delete_users(spark: SparkSession, root: str, requests: DataFrame, run_dir: str | None = None) -> dict[str, str]:
+    """Write the user snapshot after a batch of admins' delete requests (``actorId, id``), and the refused ones."""
+    users = read_table(spark, root, "oj_user")
+    snapshot, refused = U.delete_rows(users, requests, users)
+    return write_outputs(spark, "delete_users", {"oj_user": snapshot, "refused": refused}, run_dir)
+
+
 def comment_threads(spark: SparkSession, root: str) -> DataFrame:
     """Per question the forest of live comments with root, depth, path and children."""
     return TH.comment_threads(read_table(spark, root, "question_comment"))
@@ -117,8 +128,3 @@ def comment_threads(spark: SparkSession, root: str) -> DataFrame:
 def comment_thread_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per question: live comments, threads, orphans, deepest reply and unreachable comments."""
     return TH.comment_thread_stats(read_table(spark, root, "question_comment"))
-
-
-def deleted_comments(comments: DataFrame, ids: DataFrame) -> DataFrame:
-    """Comment snapshot with the given ids soft-deleted; replies keep their rows."""
-    return soft_delete(comments, ids.select(F.col("id")))

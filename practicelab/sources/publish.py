@@ -4,7 +4,8 @@ Parquet has no in-place update, so every job writes a *new* location and never
 touches its input. Published tables are versioned: each run writes
 ``<target>/v=<stamp>-<uuid>/`` and the version becomes visible only when Spark's
 job commit writes its ``_SUCCESS`` marker, in one step. Readers take the newest
-committed version, so a stopped or failed run leaves the previous table whole.
+committed version, so a stopped or failed run leaves the previous table whole. Older
+versions stay: how long to keep them is for the storage's own rules.
 
 Scratch and output folders live under the shared folder the session names in
 ``spark.checkpoint.dir``; a folder of our own is made only when that is unset on
@@ -55,6 +56,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def published_table(spark: SparkSession, name: str) -> str:
+    """Where jobs publish a table unless told otherwise: one standing place for all runs."""
+    return f"{checkpoint_root(spark)}/published/{name}"
+
+
 def publish(df: DataFrame, target: str) -> str:
     """Replace the table at ``target`` by a new committed version; returns its path."""
     version = f"{target.rstrip('/')}/v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"

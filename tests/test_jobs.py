@@ -5,10 +5,13 @@ import os
 from pyspark.sql import functions as F
 
 from practicelab.operators import lists as L
-from practicelab.plans import hybrid, recommend
-from practicelab.sources.publish import latest_version, publish, read_published
+from practicelab.plans import hybrid, judge, recommend
+from practicelab.plans.reference_sql import load
+from practicelab.sources.publish import latest_version, new_run_dir, publish, read_published
 from practicelab.sources.tables import read_table
 
+from .support import duck, rows
+
 
 def test_hybrid_job_laws_and_read_back(spark, data_dir, tmp_path):
     root = os.path.join(data_dir, "sf0.01")
@@ -26,9 +29,9 @@ def test_hybrid_job_laws_and_read_back(spark, data_dir, tmp_path):
     published = read_published(spark, str(tmp_path / "question_recommendations"))
     users = read_table(spark, root, "oj_user")
     questions = read_table(spark, root, "question")
-    rows, rejected = L.resolve_recommendations(users, published, questions)
+    served, rejected = L.resolve_recommendations(users, published, questions)
     assert rejected.count() == 0
-    stored = rows.filter(F.col("source") == "stored").select("userId", "questionId", "position")
+    stored = served.filter(F.col("source") == "stored").select("userId", "questionId", "position")
     live_final = final.join(
         questions.filter(F.col("isDelete") == 0).select(F.col("id").alias("questionId")), "questionId"
     ).join(users.filter(F.col("isDelete") == 0).select(F.col("id").alias("userId")), "userId")
@@ -69,3 +72,69 @@ def test_judge_rerun_on_the_new_snapshot_grades_nothing(spark, data_dir):
     assert again.count() == 0
     assert sorted(map(tuple, rejected_again.collect())) == sorted(map(tuple, rejected.collect()))
     assert snapshot.count() == subs.count()
+
+
+def test_refresh_replaces_the_lists_and_serves_them(spark, data_dir, tmp_path):
+    root, target = os.path.join(data_dir, "odd"), str(tmp_path / "question_recommendations")
+    publish(spark.createDataFrame([(-1, "[]")], "userId long, recommendations string"), target)  # a made-up older table
+    served = hybrid.recommendation_refresh_job(spark, root, target).collect()
+    lists = read_published(spark, target)
+    listed = {r.userId for r in lists.collect()}
+    assert -1 not in listed and lists.groupBy("userId").count().where("count > 1").count() == 0
+    live = {r.id for r in read_table(spark, root, "oj_user").where("isDelete = 0").select("id").distinct().collect()}
+    questions = {r.id for r in read_table(spark, root, "question").where("isDelete = 0").select("id").collect()}
+    entries = {(r.userId, r.questionId): (r.pos + 1, r.finalScore) for r in L.decode_lists(lists).collect()}
+    by_source = {"stored": {}, "random": {}}
+    for r in served:
+        by_source[r.source][r.userId, r.questionId] = (r.position, r.finalScore)
+    assert by_source["stored"] == {k: v for k, v in entries.items() if k[0] in live and k[1] in questions}
+    assert {u for u, _ in by_source["random"]} == live - listed and len(by_source["random"]) == 10 * len(live - listed)
+    assert all(v == (None, None) for v in by_source["random"].values())
+    before = sorted(map(tuple, lists.collect()))
+    os.makedirs(f"{target}/v=999999999999999-stopped")  # what a run that was stopped leaves
+    assert sorted(map(tuple, read_published(spark, target).collect())) == before
+
+
+def test_submission_cycle_grades_old_and_new_rows_once(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    intake, subs, qs, ex = (read_table(spark, root, t) for t in ("submit_intake", "question_submit", "question", "judge_execution"))
+    held = subs.limit(3).select("id").collect()
+    # Made-up requests for ids that are stored already.
+    again = intake.limit(3).withColumn("id", F.element_at(F.array(*[F.lit(r.id) for r in held]), F.pmod("id", F.lit(3)).cast("int") + 1))
+    paths = judge.run_submission_cycle(intake.unionByName(again), subs, qs, ex, new_run_dir(spark, "cycle"))
+    con = duck(root)
+    con.execute(f"CREATE TABLE fresh AS {load('submit_code_stream')}")
+    con.execute(f"""CREATE OR REPLACE VIEW question_submit AS SELECT * FROM '{root}/question_submit.parquet' UNION ALL BY NAME
+        SELECT *, createTime AS updateTime, 0 AS isDelete FROM fresh WHERE id NOT IN (SELECT id FROM '{root}/question_submit.parquet')""")
+    verdicts = {r[0]: r[1:] for r in con.execute(load("judge_job")).fetchall()}
+    snapshot = spark.read.parquet(paths["question_submit"])
+    graded = stored_verdicts(snapshot.join(subs.where("status <> 0 or isDelete <> 0").select("id"), "id", "left_anti").where("status = 2"))
+    assert graded == verdicts and spark.read.parquet(paths["added"]).count() > 0
+    ids = [r.id for r in snapshot.select("id").collect()]
+    assert sorted(ids) == sorted(r[0] for r in con.execute("SELECT id FROM question_submit").fetchall())
+    second = judge.run_submission_cycle(intake, snapshot, qs, ex, new_run_dir(spark, "cycle"))
+    assert spark.read.parquet(second["added"]).count() == 0 == spark.read.parquet(second["results"]).where("code is null").count()
+    assert rows(spark.read.parquet(second["question_submit"]).collect()) == rows(snapshot.collect())
+
+
+def stored_verdicts(submissions):
+    from practicelab.operators.grading import info_fields
+
+    return {r[0]: tuple(r[1:]) for r in submissions.select("id", *info_fields("judgeInfo")).collect()}
+
+
+def test_backtest_judges_lists_of_the_past(spark, data_dir):
+    root, at = os.path.join(data_dir, "sf0.01"), "2024-08-01 00:00:00+00:00"
+    got = {r.method: r for r in hybrid.recommender_backtest(spark, root, at).collect()}
+    con = duck(root)
+    con.execute(f"CREATE TABLE solved AS {load('solved_pairs')}")
+    later = {r[:2] for r in con.execute(f"SELECT userId, questionId FROM solved WHERE firstSolved >= TIMESTAMPTZ '{at}'").fetchall()}
+    con.execute(f"CREATE OR REPLACE VIEW question_submit AS SELECT * FROM '{root}/question_submit.parquet' WHERE createTime < TIMESTAMPTZ '{at}'")
+    for method, query in (("tag", "tag_recommend_job"), ("content", "content_recommend")):
+        pairs = {r[:2] for r in con.execute(f"SELECT userId, questionId FROM ({load(query)})").fetchall()}
+        r, hits = got[method], len(pairs & later)
+        assert (r.testPairs, r.listedUsers, r.listedPairs, r.hits) == (len(later), len({u for u, _ in pairs}), len(pairs), hits)
+        assert hits and (r.precision, r.recall) == (hits / len(pairs), hits / len(later))
+    assert set(got) == {"tag", "content", "hybrid"} and got["hybrid"].listedPairs > 0
+    none = hybrid.recommender_backtest(spark, root, "2000-01-01 00:00:00+00:00").where("method <> 'hybrid'").collect()
+    assert [(r.listedPairs, r.precision, r.recall) for r in none] == [(0, None, 0.0)] * 2

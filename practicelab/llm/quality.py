@@ -40,7 +40,7 @@ TERMS = SURFACE_TERMS + WORD_TERMS
 WRITTEN = re.compile(r"([^\w\s]*)(.*?)([^\w\s]*)", re.DOTALL)
 
 
-@lru_cache(1 << 18)
+@lru_cache(1 << 16)
 def surface_term(word: str) -> int:
     """The hashed term of how a word is written."""
     before, core, after = WRITTEN.fullmatch(word).groups()
@@ -58,7 +58,7 @@ def surface_term(word: str) -> int:
     return crc32(f"{before[:3]} {case} {long} {after[:3]}".encode()) % (SURFACE_TERMS // 2)
 
 
-@lru_cache(1 << 18)
+@lru_cache(1 << 16)
 def word_term(word: str) -> int:
     """The hashed term of a word itself, whatever its case and attached marks."""
     return SURFACE_TERMS + crc32((word.strip(string.punctuation).lower() or word).encode()) % WORD_TERMS
@@ -174,7 +174,7 @@ def quality_score(spark: SparkSession, model: QualityModel) -> Callable[[str], C
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         remember("quality", forget_terms)
-        parts = [shared.value.score(part) for part in text_chunks(texts, 2 << 20)]
+        parts = [shared.value.score(part) for part in text_chunks(texts, 4 << 20)]
         return pa.array(np.concatenate(parts) if parts else np.zeros(0))
 
     return score

@@ -42,7 +42,7 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TELLING = 0.2
 
 
-@lru_cache(1 << 18)
+@lru_cache(1 << 16)
 def word_features(word: str) -> tuple[int, ...]:
     letters = word.strip(string.punctuation).lower()
     if not letters:
@@ -217,7 +217,7 @@ def toxicity(spark: SparkSession, model: ToxicModel) -> Callable[[str], Column]:
         remember("toxicity", word_features.cache_clear)
         fitted: ToxicModel = shared.value
         scores, spans = [np.zeros(0)], []
-        for part in text_chunks(texts, 2 << 20):
+        for part in text_chunks(texts, 4 << 20):
             words, codes, counts = coded_words(part)
             marginals = fitted.marginals(fitted.emissions(words), codes, counts)
             toxic, ends, found = marginals > 0.5, np.cumsum(counts), [[] for _ in counts]

@@ -17,6 +17,14 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
+def columns(names_and_types: str) -> T.StructType:
+    """A schema from text such as ``id long, name string``, without a session."""
+    schema = T.StructType()
+    for column in names_and_types.split(", "):
+        schema.add(*column.split(" "))
+    return schema
+
+
 USER = _schema(
     ("id", _L), ("userAccount", _S), ("userPassword", _S), ("unionId", _S), ("mpOpenId", _S),
     ("userName", _S), ("userAvatar", _S), ("userProfile", _S), ("userRole", _S),
@@ -40,6 +48,9 @@ EXECUTION = _schema(
     ("memory", _L), ("time", _L), ("replyTime", _TS),
 )
 
+#: Replies as they arrive, for reading as a stream.
+REPLY_FEED = T.StructType([*EXECUTION.fields, T.StructField("arrivalTime", _TS)])
+
 COMMENT = _schema(
     ("id", _L), ("content", _S), ("questionId", _L), ("userId", _L), ("userAvatar", _S),
     ("userName", _S), ("parentId", _L), ("targetId", _L), ("createTime", _TS), ("isDelete", _I),
@@ -84,6 +95,7 @@ TABLES: dict[str, T.StructType] = {
     "question": QUESTION,
     "question_submit": SUBMISSION,
     "judge_execution": EXECUTION,
+    "reply_feed": REPLY_FEED,
     "question_comment": COMMENT,
     "submit_intake": INTAKE,
     "question_draft": QUESTION_DRAFT,

@@ -130,10 +130,10 @@ def register_users(signups: DataFrame, users: DataFrame) -> tuple[DataFrame, Dat
     return decisions, new_users
 
 
-def _latest_non_null(fields: list[str]) -> list[Column]:
-    """Per field, the value of the highest-seq row where it is non-null (a max over (seq, value))."""
+def _latest_non_null(fields: list[str], order: str = "seq") -> list[Column]:
+    """Per field, the value of the last row in ``order`` where it is non-null (a max over (order, value))."""
     return [
-        F.max(F.when(F.col(f).isNotNull(), F.struct(F.col("seq"), F.col(f).alias("v"))))["v"].alias(f)
+        F.max(F.when(F.col(f).isNotNull(), F.struct(F.col(order), F.col(f).alias("v"))))["v"].alias(f)
         for f in fields
     ]
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from practicelab.functions import json as J
 from practicelab.operators import grading as G
+from practicelab.operators import rejudge as RJ
+from practicelab.operators.upkeep import apply_question_edits
 from practicelab.schemas import GRADED, WAITING
 from practicelab.sources.publish import new_run_dir, write_outputs, write_table
 from practicelab.sources.tables import read_table
@@ -141,3 +143,43 @@ def submission_cycle_job(spark: SparkSession, root: str) -> DataFrame:
     return rows.join(added.select("id", F.lit(True).alias("isNew")), "id", "left").select(
         "id", F.coalesce("isNew", F.lit(False)).alias("isNew"), "status", message.alias("message"), memory.alias("memory"), time.alias("time")
     )
+
+
+def run_rejudge_job(
+    questions: DataFrame, edits: DataFrame, users: DataFrame, submissions: DataFrame, executions: DataFrame, run_dir: str
+) -> dict[str, str]:
+    """Apply question edits and bring the submissions they affect in line; returns the paths written.
+
+    Submissions to questions with new cases wait again, without their old replies and with a
+    request for the code runner each. Running again on the written tables changes nothing.
+    """
+    spark = questions.sparkSession
+    edited, refused = apply_question_edits(questions, edits, users)
+    paths = {"question": write_table(edited, f"{run_dir}/question"), "refused_edits": write_table(refused, f"{run_dir}/refused_edits")}
+    edited = spark.read.schema(questions.schema).parquet(paths["question"])
+    changed = spark.read.parquet(write_table(RJ.changed_questions(questions, edited), f"{run_dir}/changed_questions"))
+    rows = RJ.rejudged(submissions, changed)
+    affected = rows.where("affected").select(
+        F.col("id").alias("submissionId"), "questionId", F.col("newStatus").alias("status"), "oldMessage", "newMessage", "runAgain",
+        F.col("rejectCode").alias("code"), "reason",
+    )
+    paths["affected"] = write_table(affected, f"{run_dir}/affected")
+    affected = spark.read.parquet(paths["affected"])
+    snapshot = write_table(RJ.rejudged_snapshot(rows, submissions.columns), f"{run_dir}/question_submit")
+    again = affected.where("runAgain").select("submissionId")
+    waiting = spark.read.schema(submissions.schema).parquet(snapshot).join(again.withColumnRenamed("submissionId", "id"), "id", "left_semi")
+    requests, unready = G.execution_requests(waiting, edited)
+    return paths | {"question_submit": snapshot} | write_outputs(spark, "rejudge_job", {
+        "requests": requests,
+        "rejected_requests": unready,
+        "judge_execution": executions.join(again, "submissionId", "left_anti").select(*executions.columns),
+        "rejected_verdicts": affected.where("code is not null").select("submissionId", "code", "reason"),
+    }, run_dir)
+
+
+def rejudge_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every submission to a question whose cases or limits were edited: its status, and its verdict before and after."""
+    subs, questions, executions = _tables(spark, root)
+    edits, users = read_table(spark, root, "question_edit"), read_table(spark, root, "oj_user")
+    paths = run_rejudge_job(questions, edits, users, subs, executions, new_run_dir(spark, "rejudge_job"))
+    return spark.read.parquet(paths["affected"]).select("submissionId", "questionId", "status", "oldMessage", "newMessage")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from practicelab.operators import audit as AU
 from practicelab.operators import catalog as C
+from practicelab.operators import habits as H
 from practicelab.operators import outcomes as O
 from practicelab.operators import reports as R
 from practicelab.sources.publish import new_run_dir, write_outputs, write_table
@@ -253,3 +254,15 @@ def judge_backlog(spark: SparkSession, root: str) -> DataFrame:
     """Per hour of submission: live submissions still waiting or running, and those with no reply yet."""
     subs, ex = _t(spark, root, "question_submit", "judge_execution")
     return R.judge_backlog(subs, ex)
+
+
+def weekly_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per sign-up week, the share of users who still submit code one, two and more weeks later."""
+    users, subs = _t(spark, root, "oj_user", "question_submit")
+    return H.weekly_retention(users, subs)
+
+
+def related_questions(spark: SparkSession, root: str) -> DataFrame:
+    """For each live question, the ten others that were most often solved by the same users."""
+    subs, qs = _t(spark, root, "question_submit", "question")
+    return H.related_questions(O.implicit_ratings(O.attempt_outcomes(subs)), qs)

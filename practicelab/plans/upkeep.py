@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from practicelab.operators import requests as R
 from practicelab.operators import threads as TH
 from practicelab.operators import upkeep as U
 from practicelab.sources.publish import new_run_dir, write_outputs, write_table
@@ -128,3 +130,27 @@ def comment_threads(spark: SparkSession, root: str) -> DataFrame:
 def comment_thread_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per question: live comments, threads, orphans, deepest reply and unreachable comments."""
     return TH.comment_thread_stats(read_table(spark, root, "question_comment"))
+
+
+def run_question_upkeep(
+    questions: DataFrame, drafts: DataFrame, edits: DataFrame, actions: DataFrame, users: DataFrame, run_dir: str
+) -> dict[str, str]:
+    """Write all decisions, the refused requests among them, the added questions and the new question snapshot."""
+    spark = questions.sparkSession
+    decisions, new_rows = R.judge_requests(questions, drafts, edits, actions.where("action = 'delete'"), users)
+    paths = {"decisions": write_table(decisions, f"{run_dir}/decisions"), "added": write_table(new_rows, f"{run_dir}/added")}
+    decisions, new_rows = spark.read.parquet(paths["decisions"]), spark.read.schema(questions.schema).parquet(paths["added"])
+    refused = decisions.where("code is not null").select("kind", "key", "questionId", "actorId", F.col("at.time").alias("requestTime"), "code", "reason")
+    return paths | write_outputs(
+        spark, "question_upkeep_job", {"refused": refused, "question": R.updated_catalogue(questions, new_rows, edits, decisions)}, run_dir
+    )
+
+
+def question_upkeep_job(spark: SparkSession, root: str) -> DataFrame:
+    """The catalogue after new questions, edits and deletes, each judged in the order in which they were requested."""
+    tables = (read_table(spark, root, t) for t in ("question", "question_draft", "question_edit", "question_action", "oj_user"))
+    paths = run_question_upkeep(*tables, new_run_dir(spark, "question_upkeep_job"))
+    added = spark.read.parquet(paths["added"]).select("id", F.lit(True).alias("isNew"))
+    return spark.read.parquet(paths["question"]).join(added, "id", "left").select(
+        "id", F.coalesce("isNew", F.lit(False)).alias("isNew"), "isDelete", "userId", *U.QUESTION_EDIT_FIELDS, "updateTime"
+    )

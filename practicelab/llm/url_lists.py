@@ -6,7 +6,8 @@ when it was fetched, not with today's.
 
 An entry's rule is a domain, which covers its subdomains, or a domain and the first
 sections of a path (``example.com/ads/banner``). A capture looks up the few rules that
-could cover it, so matching is an equality join.
+could cover it, so matching is an equality join. None is looked up that has more labels
+or sections than any entry, so very long URLs need few as well.
 
 Captures with a null or unreadable URL or a null time match nothing and stay, as do
 repeated rows, each; entries with a null rule, list or date are left out, repeated
@@ -31,14 +32,19 @@ def validity(entries: DataFrame) -> DataFrame:
     return known.withColumn("valid_until", until).where("listed").select("rule", "list", F.col("dated").alias("valid_from"), "valid_until")
 
 
-def covering_rules(url: Column) -> Column:
-    """All rules that would cover a URL: its host and the domains above it, alone and with the path's first sections, one to all."""
+def covering_rules(url: Column, most_labels: Column, most_sections: Column) -> Column:
+    """All rules of at most so many labels and sections that would cover a URL.
+
+    These are its host and the domains above it, alone and with the path's first sections, one to all.
+    """
     labels = F.split(F.rtrim(F.lower(F.regexp_extract(url, HOST, 1)), F.lit(".")), r"\.")
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    first = F.greatest(F.lit(1), F.size(labels) - most_labels + 1)
+    domains = F.transform(F.sequence(first, F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     sections = F.split(F.rtrim(F.lower(F.regexp_extract(url, PATH, 1)), F.lit("/")), "/")
-    paths = F.transform(F.sequence(F.lit(1), F.size(sections)), lambda i: F.array_join(F.slice(sections, F.lit(1), i), "/"))
+    last = F.least(F.size(sections), most_sections)
+    paths = F.transform(F.sequence(F.lit(1), last), lambda i: F.array_join(F.slice(sections, F.lit(1), i), "/"))
     below = F.flatten(F.transform(domains, lambda d: F.transform(paths, lambda p: F.concat(d, F.lit("/"), p))))
-    return F.when(F.get(sections, F.lit(0)) == "", domains).otherwise(F.concat(domains, below))
+    return F.when((last < 1) | (F.get(sections, F.lit(0)) == ""), domains).otherwise(F.concat(domains, below))
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
@@ -48,7 +54,11 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """
     captures = captures.drop("lists", "rule", "listed")
     looked_up = captures.select("url", "fetched_at").distinct().where("url is not null and fetched_at is not null")
-    looked_up = looked_up.select("url", "fetched_at", F.explode(covering_rules(F.col("url"))).alias("rule"))
+    labels = F.regexp_count(F.substring_index("rule", "/", 1), F.lit(r"\.")) + 1
+    most = entries.agg(F.struct(F.max(labels).alias("labels"), F.max(F.regexp_count("rule", F.lit("/"))).alias("sections"))).scalar()
+    looked_up = looked_up.withColumn("most", most).where("most.labels is not null")
+    rules = covering_rules(F.col("url"), F.col("most.labels"), F.col("most.sections"))
+    looked_up = looked_up.select("url", "fetched_at", F.explode(rules).alias("rule"))
     active = (F.col("fetched_at") >= F.col("valid_from")) & (F.col("valid_until").isNull() | (F.col("fetched_at") < F.col("valid_until")))
     found = looked_up.join(validity(entries), "rule").where(active)
     closest = F.max(F.struct(F.length("rule").alias("length"), "rule"))["rule"]

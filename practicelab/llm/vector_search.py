@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from practicelab.llm.tables import read
 from practicelab.session import ship_package
+from practicelab.sources.publish import new_run_dir, write_table
 
 #: Queries broadcast at a time; more are searched in further passes.
 QUERIES_PER_PASS = 20_000
@@ -154,8 +155,8 @@ class SlicedBlock:
         return self.ids[found][best], scores[best]
 
 
-def search_pass(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame:
-    """The best ``k`` rows of every block for each of the given queries."""
+def search_pass(vectors: DataFrame, queries: pa.Table, k: int, path: str) -> str:
+    """Write the best ``k`` rows for each of the given queries, which leave the driver and the executors after that."""
     width = max(queries.column("vector").combine_chunks().value_lengths().to_pylist(), default=0)
     asked = (queries.column("vec_id").to_numpy(), matrix(queries.column("vector").combine_chunks(), width))
     shared = vectors.sparkSession.sparkContext.broadcast(asked)
@@ -187,14 +188,18 @@ def search_pass(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame:
         if held:
             yield from search(held)
 
-    return vectors.mapInArrow(run, "query_id long, vec_id long, score long")
+    found = vectors.mapInArrow(run, "query_id long, vec_id long, score long")
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    write_table(found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k), path)
+    shared.destroy()
+    return path
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024) -> DataFrame:
     """For each row of ``queries``, the ``k`` rows of ``vectors`` with the highest inner product.
 
     Both have ``vec_id, vector``. Returns ``query_id, rank, vec_id, score``; ties go
-    to the smaller id. Queries reach the executors in passes of bounded size.
+    to the smaller id. Queries are searched in passes of bounded size, one after another.
     """
     ship_package(vectors.sparkSession)
 
@@ -203,14 +208,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024
         return rows.where("vec_id is not null and vector is not null")
 
     rows, asked = ready(vectors), ready(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    passes = max(1, -(-asked.count() // QUERIES_PER_PASS))
-    found = None
-    for p in range(passes):
-        part = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(passes)) == p).toArrow()
-        best = search_pass(rows, part, k)
-        found = best if found is None else found.unionByName(best)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    passes, folder = max(1, -(-asked.count() // QUERIES_PER_PASS)), new_run_dir(vectors.sparkSession, "vector_search")
+    own_pass = F.pmod(F.xxhash64("vec_id"), F.lit(passes))
+    paths = [search_pass(rows, asked.where(own_pass == p).toArrow(), k, f"{folder}/{p}") for p in range(passes)]
+    return vectors.sparkSession.read.parquet(*paths).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from practicelab.llm import url_lists, vector_search, warc
 from practicelab.sources.publish import new_run_dir
@@ -79,7 +80,23 @@ def test_entries_with_deeper_paths_cover_what_lies_below(spark):
     assert {r.url: r.listed for r in url_lists.judge_captures(table, listed).collect()} == covered
 
 
-def test_top_k_equals_all_products(spark):
+def test_very_long_urls_look_up_few_rules(spark):
+    # Made-up URLs of some 10,000 characters.
+    urls = ["http://" + "a." * 5000 + "example.com/ads/1", "http://example.com/ads" + "/b" * 5000, "http://example.com" + "/ads" * 2500]
+    table = spark.createDataFrame([(u,) for u in urls], "url string")
+    found = table.select(url_lists.covering_rules(F.col("url"), F.lit(2), F.lit(1)).alias("rules")).collect()
+    assert [r.rules for r in found] == [["example.com", "com", "example.com/ads", "com/ads"]] * 3
+    day = dt.datetime(2024, 1, 1)
+    table, schema = table.withColumn("fetched_at", F.lit(day)), "rule string, list string, dated timestamp, listed boolean"
+    listed = url_lists.judge_captures(table, spark.createDataFrame([("com/ads", "spam", day, True)], schema)).collect()
+    assert [r.rule for r in listed] == ["com/ads"] * 3
+    assert [r.listed for r in url_lists.judge_captures(table, spark.createDataFrame([], schema)).collect()] == [False] * 3
+    assert url_lists.judge_captures(table.limit(0), spark.createDataFrame([], schema)).count() == 0
+
+
+@pytest.mark.parametrize("queries_per_pass", [3, 20_000])
+def test_top_k_equals_all_products(spark, monkeypatch, queries_per_pass):
+    monkeypatch.setattr(vector_search, "QUERIES_PER_PASS", queries_per_pass)
     # Made-up vectors: many ties, a second copy of each of some rows, and rows that take no part.
     draw = random.Random(9)
     rows = [(i, [draw.choice((-0.5, 0.25, 1.0)) * (3 if i % 7 else 1) for _ in range(6)]) for i in range(700)]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from practicelab.functions import json as J
@@ -128,13 +128,12 @@ _SHAPES = {
 }
 
 
-def _malformed(df: DataFrame, table: str, key: str, column: str) -> DataFrame:
-    ok: Column = F.coalesce(_SHAPES[column](column), F.lit(False))
-    return (
-        df.filter(~is_blank(column) & ~ok)
-        .select(F.lit(table).alias("tableName"), F.lit(column).alias("columnName"), F.col(key).alias("rowId"))
-        .distinct()
-    )
+def _malformed(df: DataFrame, table: str, key: str, *columns: str) -> DataFrame:
+    """The malformed values of all JSON columns of a table, from one scan."""
+    bad = [F.when(~is_blank(c) & ~F.coalesce(_SHAPES[c](c), F.lit(False)), F.lit(c)) for c in columns]
+    return df.select(
+        F.lit(table).alias("tableName"), F.explode(F.array_compact(F.array(*bad))).alias("columnName"), F.col(key).alias("rowId")
+    ).distinct()
 
 
 def malformed_json_report(
@@ -145,11 +144,12 @@ def malformed_json_report(
     drafts: DataFrame,
 ) -> DataFrame:
     """``tableName, columnName, rowId`` of every non-blank JSON value that fails its expected shape."""
+    written = ("tags", "judgeCase", "judgeConfig")
     parts = [
-        *(_malformed(questions, "question", "id", c) for c in ("tags", "judgeCase", "judgeConfig")),
+        _malformed(questions, "question", "id", *written),
         _malformed(submissions, "question_submit", "id", "judgeInfo"),
         _malformed(recommendations, "question_recommendations", "userId", "recommendations"),
-        *(_malformed(edits, "question_edit", "seq", c) for c in ("tags", "judgeCase", "judgeConfig")),
-        *(_malformed(drafts, "question_draft", "draftId", c) for c in ("tags", "judgeCase", "judgeConfig")),
+        _malformed(edits, "question_edit", "seq", *written),
+        _malformed(drafts, "question_draft", "draftId", *written),
     ]
     return reduce(DataFrame.unionByName, parts)

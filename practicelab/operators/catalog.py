@@ -18,6 +18,7 @@ from practicelab.functions import json as J
 from practicelab.functions.text import contains_ci
 from practicelab.operators.numbering import dense_number
 from practicelab.schemas import BAD_INPUT, NOT_ALLOWED, NOT_FOUND
+from practicelab.sources.publish import checkpoint_root
 
 #: Largest page a public list may request.
 MAX_PUBLIC_PAGE = 20
@@ -114,8 +115,10 @@ def live_names(users: DataFrame) -> DataFrame:
 
 def question_page(questions: DataFrame, users: DataFrame, q: QuestionQuery, req: PageRequest) -> DataFrame:
     """A page of matching questions with decoded tags, author name, position and total."""
-    page = sort_and_page(search_questions(questions, q), req)
-    authors = live_names(users).withColumnRenamed("userName", "authorName")
+    checkpoint_root(questions.sparkSession)
+    page = sort_and_page(search_questions(questions, q), req).select("id", "title", "tags", "userId", "createTime", "position", "total").checkpoint()
+    # A page has a bounded number of authors, so the user table is cut down to them where it is read.
+    authors = live_names(users).join(F.broadcast(page.select("userId")), "userId", "left_semi").withColumnRenamed("userName", "authorName")
     return page.join(authors, "userId", "left").select(
         "id", "title", decoded_tags("tags").alias("tags"), "userId", "authorName", "createTime",
         F.col("position").cast("int").alias("position"), F.col("total").cast("long").alias("total"),

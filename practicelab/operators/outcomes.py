@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 
 from practicelab.functions import json as J
 from practicelab.schemas import ACCEPTED, DIFFICULTY_TAGS, GRADED
+from practicelab.sources.publish import checkpoint_root
 
 
 def attempt_outcomes(submissions: DataFrame) -> DataFrame:
@@ -86,13 +87,15 @@ def leaderboard(submissions: DataFrame, users: DataFrame, n: int = 10) -> DataFr
 
     The aggregate is partial-then-final (map-side combine); the top-n runs as a
     ``TakeOrderedAndProject`` so only ``n`` rows per task reach the final merge,
-    and only those ``n`` rows are joined to the user table.
+    and the user table is cut down to those ``n`` users where it is read.
     """
     top = user_submit_stats(submissions).orderBy(
         F.col("acceptedQuestionNum").desc(), F.col("userId").asc()
     ).limit(n)
+    checkpoint_root(users.sparkSession)
+    top = top.checkpoint()  # used twice, counted once
     names = users.filter(F.col("isDelete") == 0).select(F.col("id").alias("userId"), "userName")
-    ranked = top.join(names, "userId", "left")
+    ranked = top.join(names.join(F.broadcast(top.select("userId")), "userId", "left_semi"), "userId", "left")
     return ranked.select(
         # A window over the n kept rows only; they fit one task by construction.
         F.row_number().over(
@@ -104,24 +107,33 @@ def leaderboard(submissions: DataFrame, users: DataFrame, n: int = 10) -> DataFr
 
 def user_progress(outcomes: DataFrame) -> DataFrame:
     """Per user with an outcome: attempts, questions tried, solved, strictly solved, span, languages."""
-    return outcomes.groupBy("userId").agg(
-        F.count(F.lit(1)).alias("attempts"),
-        F.count_distinct("questionId").alias("attempted"),
-        F.count_distinct(F.when(F.col("isSuccess"), F.col("questionId"))).alias("solved"),
-        F.count_distinct(F.when(is_strict_success(), F.col("questionId"))).alias("strictSolved"),
-        F.min("createTime").alias("firstAttempt"),
-        F.max("createTime").alias("lastAttempt"),
+    per_pair = outcomes.groupBy("userId", "questionId").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max("isSuccess").alias("solved"),
+        F.max(is_strict_success()).alias("strict"),
+        F.min("createTime").alias("first"),
+        F.max("createTime").alias("last"),
         F.array_sort(F.collect_set("language")).alias("languages"),
     )
+    return per_pair.groupBy("userId").agg(
+        F.sum("n").alias("attempts"),
+        F.count("questionId").alias("attempted"),
+        F.count_if("solved").alias("solved"),
+        F.count_if("strict").alias("strictSolved"),
+        F.min("first").alias("firstAttempt"),
+        F.max("last").alias("lastAttempt"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("languages")))).alias("languages"),
+    )
 
 
 def question_solve_rates(outcomes: DataFrame, questions: DataFrame) -> DataFrame:
     """Per question with an outcome: attempts, attempters, solvers, acceptance and difficulty tag."""
-    per_q = outcomes.groupBy("questionId").agg(
-        F.count(F.lit(1)).alias("attempts"),
-        F.count_distinct("userId").alias("attempters"),
-        F.count_distinct(F.when(F.col("isSuccess"), F.col("userId"))).alias("solvers"),
-        F.count_if(F.col("isSuccess")).alias("accepted"),
+    per_pair = outcomes.groupBy("questionId", "userId").agg(F.count(F.lit(1)).alias("n"), F.count_if("isSuccess").alias("ok"))
+    per_q = per_pair.groupBy("questionId").agg(
+        F.sum("n").alias("attempts"),
+        F.count("userId").alias("attempters"),
+        F.count_if(F.col("ok") > 0).alias("solvers"),
+        F.sum("ok").alias("accepted"),
     )
     tags = J.text_elements(J.parse("tags"))
     first_difficulty = F.get(F.filter(tags, lambda t: t.isin(*DIFFICULTY_TAGS)), 0)

@@ -27,11 +27,12 @@ def tag_acceptance_stats(outcomes: DataFrame, questions: DataFrame) -> DataFrame
     per_pair = outcomes.groupBy("userId", "questionId").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("isSuccess")).alias("ok")
     )
-    activity = per_pair.join(qt, "questionId").groupBy("tag").agg(
+    per_user = per_pair.join(qt, "questionId").groupBy("tag", "userId").agg(F.sum("n").alias("n"), F.sum("ok").alias("ok"))
+    activity = per_user.groupBy("tag").agg(
         F.sum("n").alias("attempts"),
         F.sum("ok").alias("accepted"),
-        F.count_distinct("userId").alias("attempters"),
-        F.count_distinct(F.when(F.col("ok") > 0, F.col("userId"))).alias("solvers"),
+        F.count("userId").alias("attempters"),
+        F.count_if(F.col("ok") > 0).alias("solvers"),
     )
     carried = qt.groupBy("tag").agg(F.count(F.lit(1)).alias("questions"))
     return carried.join(activity, "tag", "left").select(

@@ -9,21 +9,27 @@ come back exactly.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from practicelab.operators.blocks import CELLS, each_pair, highest, named, packed
 from practicelab.operators.numbering import dense_number
-from practicelab.sources.publish import checkpoint_root
+from practicelab.sources.publish import checkpoint_root, new_run_dir
 
 RANK, MAX_ITER, REG_PARAM, ALPHA = 50, 15, 0.01, 1.0
 
 #: Blocks on either side of the rating matrix. A fixed number, as the fitted factors depend on it.
 BLOCKS = 32
+#: Users or questions whose factors are compared at a time.
+BLOCK_ROWS = 4096
 
 
 def _dictionary(outcomes: DataFrame, column: str, kind: str) -> DataFrame:
@@ -98,24 +104,37 @@ def recommend(fm: FactorModel, k: int = 10) -> DataFrame:
     return _decode(fm.model.recommendForAllUsers(k), fm)
 
 
+def preference_block(users: pa.StructArray, questions: pa.StructArray, k: int) -> Iterator[pa.RecordBatch]:
+    """``u, q, alsScore``: each user's ``k`` best questions of two blocks, ties included, without those in ``solved``."""
+
+    def matrix(rows: pa.StructArray) -> np.ndarray:
+        return rows.field("features").flatten().to_numpy().reshape(len(rows), -1)
+
+    items, step = matrix(questions).T, max(1, CELLS // len(questions))
+    for at in range(0, len(users), step):
+        part = users.slice(at, step)
+        scores = matrix(part) @ items
+        user, item = np.nonzero(highest(scores, ~named(part.field("solved"), questions.field("id")), k))
+        yield pa.RecordBatch.from_pydict({
+            "u": part.field("id").take(pa.array(user)), "q": questions.field("id").take(pa.array(item)), "alsScore": scores[user, item],
+        })
+
+
 def recommend_unsolved(fm: FactorModel, solved: DataFrame, k: int = 10) -> DataFrame:
     """Each rated user's k best questions they have not strictly solved.
 
-    Users are bucketed by how many questions they solved (powers of two); a
-    bucket is recommended ``k + 2^b`` items, which covers every solved item a
-    user of the bucket can have, so the cut after removing solved pairs is
-    exact. Each user is scored once, in one bucket.
+    Factors meet in blocks, and solved questions are left out before the best are
+    picked, so memory does not depend on how many questions a user has solved.
     """
+    if fm.model is None:
+        return recommend(fm, k)
+    spark, folder = fm.users.sparkSession, new_run_dir(fm.users.sparkSession, "recommend_unsolved")
     u = fm.users.select(F.col("id").alias("userId"), F.col("idx").alias("u"))
-    per_user = solved.groupBy("userId").agg(F.count(F.lit(1)).alias("n")).join(u, "userId")
-    bucketed = per_user.withColumn("b", F.ceil(F.log2(F.col("n").cast("double"))).cast("int"))
-    buckets = sorted(r["b"] for r in bucketed.select("b").distinct().collect())
-    parts = []
-    for b in buckets:
-        subset = bucketed.filter(F.col("b") == b).select("u")
-        parts.append(_decode(fm.model.recommendForUserSubset(subset, k + (1 << b)), fm))
-    if not parts:
-        return recommend(fm, k).limit(0)
-    recs = reduce(DataFrame.unionByName, parts).join(solved, ["userId", "questionId"], "left_anti")
+    q = fm.questions.select(F.col("id").alias("questionId"), F.col("idx").alias("q"))
+    done = solved.join(u, "userId").join(q, "questionId").groupBy(F.col("u").alias("id")).agg(F.collect_list("q").alias("solved"))
+    users = packed(fm.model.userFactors.join(done, "id"), "id", BLOCK_ROWS, f"{folder}/users")
+    questions = packed(fm.model.itemFactors, "id", BLOCK_ROWS, f"{folder}/questions")
+    recs = each_pair(users, questions, partial(preference_block, k=k), "u int, q int, alsScore float")
+    recs = recs.join(u, "u").join(q, "q").select("userId", "questionId", "alsScore")
     w = Window.partitionBy("userId").orderBy(F.col("alsScore").desc(), F.col("questionId").asc())
     return recs.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k).drop("_r")

@@ -62,3 +62,19 @@ def test_unsolved_picks_exclude_solved(spark):
     solved = {(r.userId, r.questionId) for r in ratings.collect()}
     assert picks and not {(r.userId, r.questionId) for r in picks} & solved
     assert len({(r.userId, r.questionId) for r in picks}) == len(picks)
+
+
+def test_unsolved_picks_of_a_user_who_solved_most(spark):
+    # Made-up solves: one user solved nearly all questions.
+    rows = [(u, q, 1) for u in range(30) for q in range(40) if (u * 7 + q) % 5 == 0 or (u == 0 and q > 1)]
+    ratings = spark.createDataFrame(rows, "userId long, questionId long, rating int")
+    fm = A.fit_als(ratings, *A.encode_ids(ratings), seed=7)
+    factors = {(r.kind, r.id): np.array(r.features) for r in A.factors(fm).collect()}
+    solved, picks = {(u, q) for u, q, _ in rows}, A.recommend_unsolved(fm, ratings.select("userId", "questionId"), 3)
+    assert "TopByKey" not in (plan := picks._jdf.queryExecution().toString()) and "collect_top_k" not in plan
+    got = {u: [] for u in range(30)}
+    for r in picks.collect():
+        got[r.userId].append((r.alsScore, r.questionId))
+    for u, own in got.items():
+        best = sorted((float(factors["user", u] @ factors["question", q]) for q in range(40) if (u, q) not in solved), reverse=True)[:3]
+        assert np.allclose(sorted((s for s, _ in own), reverse=True), best, atol=1e-5) and not {(u, q) for _, q in own} & solved

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from practicelab.operators.blocks import CELLS, each_pair, highest, packed
+from practicelab.sources.publish import new_run_dir
+
 DAY = 86_400_000_000
 WEEK = 7 * DAY
-#: So many of a user's solved questions meet all the user's others in one task.
-BLOCK = 1000
+#: Questions whose solvers are compared at a time.
+BLOCK = 4096
 
 
 def monday(micros: Column) -> Column:
@@ -41,17 +49,55 @@ def weekly_retention(users: DataFrame, submissions: DataFrame) -> DataFrame:
     )
 
 
-def solved_together(solved: DataFrame) -> DataFrame:
-    """``a, b, both`` for each two questions (a < b) of distinct ``userId, questionId``: how many users solved both.
+def together_block(left: pa.StructArray, right: pa.StructArray, k: int | None) -> Iterator[pa.RecordBatch]:
+    """``a, b, both, similarity``: the ``k`` best of the right block for each question of the left, or all after it.
+
+    Blocks hold all distinct ``userId, questionId`` of their questions. Users who solved both are counted
+    in a table of the questions' places, so a pair of questions takes one cell however many solved it.
+    """
+    (ids, place), (others, column) = (np.unique(side.field("questionId").to_numpy(), return_inverse=True) for side in (left, right))
+    order = np.argsort(right.field("userId").to_numpy(), kind="stable")
+    users, column = right.field("userId").to_numpy()[order], column[order]
+    solvers, step = np.bincount(column), max(1, CELLS // len(others))
+    by_question = np.argsort(place, kind="stable")
+    asked, place = left.field("userId").to_numpy()[by_question], place[by_question]
+    for first in range(0, len(ids), step):
+        begin, end = np.searchsorted(place, (first, first + step))
+        rows, own = min(step, len(ids) - first), place[begin:end] - first
+        low, high = (np.searchsorted(users, asked[begin:end], side) for side in ("left", "right"))
+        both = np.zeros(rows * len(others), np.int64)
+        met = np.cumsum(high - low)
+        at = 0
+        while at < len(own):  # a bounded number of common solvers at a time
+            to = max(at + 1, int(np.searchsorted(met, (met[at - 1] if at else 0) + 4 * CELLS, "right")))
+            n = (high - low)[at:to]
+            entry = np.arange(n.sum()) + np.repeat(low[at:to] - np.cumsum(n) + n, n)
+            np.add.at(both, np.repeat(own[at:to], n) * len(others) + column[entry], 1)
+            at = to
+        both = both.reshape(rows, -1)
+        similarity = both / (np.bincount(own, minlength=rows)[:, None] + solvers - both)
+        own_ids = ids[first : first + rows, None]
+        if k is None:
+            row, other = np.nonzero((both > 0) & (own_ids < others))
+        else:
+            row, other = np.nonzero(highest(similarity, (both > 0) & (own_ids != others), k))
+            best = np.lexsort((other, -similarity[row, other], row))  # equal ones by id, as ``others`` ascend
+            row, other = row[best], other[best]
+            kept = np.arange(len(row)) - np.searchsorted(row, row) < k
+            row, other = row[kept], other[kept]
+        yield pa.RecordBatch.from_pydict({
+            "a": ids[first + row], "b": others[other], "both": both[row, other], "similarity": similarity[row, other],
+        })
+
+
+def solved_together(solved: DataFrame, k: int | None = None) -> DataFrame:
+    """``a, b, both, similarity`` of each two questions (a < b) of distinct ``userId, questionId``: how many users solved both.
 
-    A user who solved very many is spread over several tasks: each takes a block of the
-    user's questions and holds it against all of them.
+    With ``k``, only what can be among the ``k`` most similar of ``a``, in either order. Questions
+    meet in blocks, and nothing else leaves a block.
     """
-    sizes = solved.groupBy("userId").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    sized = solved.join(sizes, "userId")
-    a = sized.select("userId", F.col("questionId").alias("a"), F.pmod(F.xxhash64("questionId"), F.col("blocks")).alias("block"))
-    b = sized.select("userId", F.col("questionId").alias("b"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
-    return a.join(b, ["userId", "block"]).where("a < b").groupBy("a", "b").agg(F.count("*").alias("both"))
+    blocks = packed(solved, "questionId", BLOCK, f"{new_run_dir(solved.sparkSession, 'solved_together')}/solved")
+    return each_pair(blocks, blocks, partial(together_block, k=k), "a long, b long, both long, similarity double")
 
 
 def related_questions(solved: DataFrame, questions: DataFrame, k: int = 10) -> DataFrame:
@@ -60,14 +106,9 @@ def related_questions(solved: DataFrame, questions: DataFrame, k: int = 10) -> D
     Similarity is the share of users who solved both among those who solved either. Questions
     that nobody solved together with another live one have no rows; equal ones go by id.
     """
-    solved = solved.select("userId", "questionId").join(questions.where("isDelete = 0").select(F.col("id").alias("questionId")), "questionId", "left_semi")
-    solvers = solved.groupBy("questionId").agg(F.count("*").alias("solvers"))
-    pairs = solved_together(solved)
-    for side in "ab":
-        pairs = pairs.join(solvers.select(F.col("questionId").alias(side), F.col("solvers").alias(f"{side}Solvers")), side)
-    similarity = F.col("both") / (F.col("aSolvers") + F.col("bSolvers") - F.col("both"))
-    sides = F.explode(F.array(*[F.struct(F.col(x).alias("questionId"), F.col(y).alias("relatedId")) for x, y in ("ab", "ba")]))
-    rows = pairs.select(sides.alias("pair"), F.col("both").alias("solvedBoth"), similarity.alias("similarity")).select("pair.*", "solvedBoth", "similarity")
+    live = questions.where("isDelete = 0").select(F.col("id").alias("questionId"))
+    solved = solved.select("userId", "questionId").join(live, "questionId", "left_semi")
+    rows = solved_together(solved, k).select(F.col("a").alias("questionId"), F.col("b").alias("relatedId"), F.col("both").alias("solvedBoth"), "similarity")
     best = Window.partitionBy("questionId").orderBy(F.desc("similarity"), "relatedId")
     return rows.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k).select(
         "questionId", "relatedId", "position", "solvedBoth", "similarity"

@@ -31,6 +31,8 @@ def similar_sets(sets: DataFrame, num: int = 4, den: int = 5) -> DataFrame:
     """
     spark, folder = sets.sparkSession, new_run_dir(sets.sparkSession, "similar_sets")
     each = sets.select("setId", "group", F.size("elements").alias("n"), F.explode("elements").alias("element"))
+    # Elements that share a hash by chance only bring more pairs to the full comparison.
+    each = each.withColumn("element", F.xxhash64("element"))
     counts = each.groupBy("group", "element").agg(F.count("*").alias("sets"))
     # An element that no other set has can't be shared, but it takes its place in the order.
     shared = counts.where("sets > 1")

@@ -43,3 +43,11 @@ def test_copied_solutions_of_a_popular_question(spark):
 
 def test_no_sets_give_no_pairs(spark):
     assert S.copied_solutions(spark.createDataFrame([], "id long, userId long, questionId long, language string, code string")).count() == 0
+
+
+def test_long_elements_are_indexed_by_their_hash(spark, monkeypatch):
+    written, write = {}, S.write_table
+    monkeypatch.setattr(S, "write_table", lambda df, path: (written.update({path.rsplit("/", 1)[1]: dict(df.dtypes)}), write(df, path))[1])
+    sets = [(1, "g", ["x" * 5000, "y"]), (2, "g", ["x" * 5000, "y"]), (3, "h", ["x" * 5000, "y"])]
+    rows = S.similar_sets(spark.createDataFrame(sets, "setId long, group string, elements array<string>")).collect()
+    assert [tuple(r) for r in rows] == [(1, 2, 1.0)] and written["index"]["element"] == "bigint"

@@ -8,8 +8,10 @@ unit's cuts. For a unigram model the fold is Viterbi's: the best way to each pla
 For a merge model it takes edges by rank and joins neighbours, as Viterbi would give
 other ids than the model's own rule.
 
-The most frequent units, a bounded number, are broadcast; each text gets its other
-ones by a join. Units beyond :data:`LONGEST` characters are rare and would make a
+Texts are large, so they stay where they are. Their files are read twice, in parts of
+consecutive rows: first for the units of each part, then to put the ids together from
+the table of the units that the part needs. Units of most parts, a bounded number, have
+one table for all. Units beyond :data:`LONGEST` characters are rare and would make a
 lattice without bound, so the ``sentencepiece`` library encodes them in place.
 
 Null texts are empty and have no ids. Equal texts are encoded alike, rows with
@@ -18,6 +20,7 @@ repeated or null ids each; an empty table gives no rows.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -27,7 +30,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from practicelab.llm.tables import read, text_slices, tokenizer_file
+from practicelab.llm.tables import read, read_files, text_slices, tokenizer_file
 from practicelab.session import ship_package
 from practicelab.sources.publish import new_run_dir, write_table
 
@@ -35,8 +38,12 @@ SPACE = "▁"
 UNIT = rf"{SPACE}*[\p{{L}}\p{{M}}]+|{SPACE}*[^\p{{L}}\p{{M}}{SPACE}]+|{SPACE}+"
 #: Units with more characters are encoded where they stand.
 LONGEST = 100
-#: Units broadcast to all executors.
+#: Units in the table for all parts.
 COMMON_UNITS = 300_000
+#: Rows of a file whose texts share a table of units.
+PART_ROWS = 4096
+#: Signs that end a word's letters, and are a unit together.
+MARKS = string.punctuation + string.digits
 #: What an unknown character costs a unigram path, beyond the least likely piece.
 UNKNOWN_PENALTY = 10.0
 
@@ -66,12 +73,6 @@ class PieceModel:
         self.lowest = min((s for _, _, s in self.pieces), default=0.0)
 
 
-def units(text: Column) -> Column:
-    """The units of a text, in order; spaces are written as the model's space sign."""
-    marked = F.concat(F.lit(SPACE), F.replace(text, F.lit(" "), F.lit(SPACE)))
-    return F.when(F.coalesce(text, F.lit("")) == "", F.array().cast("array<string>")).otherwise(F.regexp_extract_all(marked, F.lit(UNIT), F.lit(0)))
-
-
 def merged_cuts(length: Column, edges: Column) -> Column:
     """Cuts left when each edge, best first, joins two neighbours if it spans just them."""
 
@@ -103,16 +104,18 @@ def best_cuts(length: Column, edges: Column, unknown_score: float) -> Column:
 
 
 def encode_units(words: DataFrame, model: PieceModel) -> DataFrame:
-    """``unit, ids`` for each row of distinct ``unit`` and other columns, which stay."""
+    """``unit, parts, ids`` for each row ``unit, parts`` with distinct units."""
     # The piece table is as large as the model's vocabulary. The empty piece, at each unit's start, keeps units without any other.
     table = F.broadcast(words.sparkSession.createDataFrame([*model.pieces, ("", None, 0.0)], "piece string, id int, score double"))
-    starts = words.select("unit", F.posexplode(F.sequence(F.lit(1), F.char_length("unit"))).alias("start", "from"))
+    starts = words.select("unit", "parts", F.posexplode(F.sequence(F.lit(1), F.char_length("unit"))).alias("start", "from"))
+    starts = starts.withColumn("parts", F.when(F.col("start") == 0, F.col("parts")))  # they go with the empty piece alone
     reach = F.least(F.lit(model.longest), F.char_length("unit") - F.col("start"))
     least = F.when(F.col("start") == 0, 0).otherwise(1)
-    spans = starts.select("unit", "start", F.explode(F.sequence(least, reach)).alias("n"), "from")
+    spans = starts.select("unit", "parts", "start", F.explode(F.sequence(least, reach)).alias("n"), "from")
     found = spans.withColumn("piece", F.substring("unit", F.col("from"), F.col("n"))).join(table, "piece")
     edge = F.struct("start", (F.col("start") + F.col("n")).alias("end"), "id", "score")
-    lattice = found.groupBy("unit").agg(F.collect_list(F.when(F.col("id").isNotNull(), edge)).alias("edges"))
+    parts = F.first(F.when(F.col("n") == 0, F.col("parts")), ignorenulls=True).alias("parts")
+    lattice = found.groupBy("unit").agg(parts, F.collect_list(F.when(F.col("id").isNotNull(), edge)).alias("edges"))
     length = F.char_length("unit")
     cuts = merged_cuts(length, F.col("edges")) if model.merges else best_cuts(length, F.col("edges"), model.lowest - UNKNOWN_PENALTY)
 
@@ -128,7 +131,7 @@ def encode_units(words: DataFrame, model: PieceModel) -> DataFrame:
 
     lattice = lattice.withColumn("cuts", cuts)
     ids = F.flatten(F.transform(F.slice("cuts", F.lit(1), F.size("cuts") - 1), lambda c, i: piece_ids(c, F.get("cuts", i + 1))))
-    return lattice.select("unit", ids.alias("ids"))
+    return lattice.select("unit", "parts", ids.alias("ids"))
 
 
 def text_parts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -144,60 +147,113 @@ def text_parts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return plain.flatten(), sizes
 
 
+def units(word: str) -> list[str]:
+    """The units of a part of a text with a space before it, in order; spaces are written as the model's space sign."""
+    letters = word.rstrip(MARKS)
+    if letters.isalpha():  # most words; the expression takes many times as long
+        return [SPACE + letters, word[len(letters) :]] if len(letters) < len(word) else [SPACE + letters]
+    return regex.findall(UNIT, SPACE + word.replace(" ", SPACE))
+
+
+def by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Consecutive rows of the same ``part``, in slices of bounded size."""
+    for batch in batches:
+        part = batch.column("part").to_numpy()
+        bounds = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+        for begin, end in zip(bounds, bounds[1:]):
+            for rows in text_slices(batch.slice(begin, end - begin), "text"):
+                yield int(part[begin]), rows
+
+
+def units_of_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``part, unit``: the distinct units of each part, but for the longest."""
+
+    def table() -> pa.RecordBatch:
+        kept = sorted(u for u in found if len(u) <= LONGEST)
+        return pa.RecordBatch.from_pydict({"part": pa.array(np.full(len(kept), now, np.int32)), "unit": pa.array(kept, pa.string())})
+
+    now, words, found = 0, set(), set()
+    for part, rows in by_part(batches):
+        if part != now:
+            yield table()
+            now, words, found = part, set(), set()
+        new = set(pc.unique(text_parts(rows.column("text"))[0]).to_pylist()) - words
+        words |= new
+        for word in new:
+            found.update(units(word))
+    yield table()
+
+
+def unit_table(folder: str) -> dict[str, bytes]:
+    """The ids of the units in a folder's files."""
+    table: dict[str, bytes] = {}
+    for batch in read_files(folder, ["unit", "ids"]).to_batches():
+        ids = batch.column("ids")
+        ends = (4 * np.cumsum(pc.list_value_length(ids).to_numpy())).tolist()
+        data = ids.flatten().to_numpy().astype(np.uint32).tobytes()
+        table.update(zip(batch.column("unit").to_pylist(), [data[b:e] for b, e in zip([0, *ends], ends)]))
+    return table
+
+
+def long_unit(library, unit: str) -> bytes:
+    """Ids of a unit in no table. The library puts a space before every text, so one of the unit's own is left out."""
+    if len(unit) <= LONGEST:
+        raise KeyError(f"no ids for {unit!r}: the texts have changed since their units were encoded")
+    if unit.startswith(SPACE):
+        return np.array(library.encode(unit[1:].replace(SPACE, " ")) or library.encode(" ")[:1], np.uint32).tobytes()
+    return np.array(library.encode(f"\n{unit}")[2:], np.uint32).tobytes()
+
+
+def with_parts(files: DataFrame) -> DataFrame:
+    """Rows read from files, with the ``part`` of its file that each is in. Parts that share a number share their table."""
+    stretch = F.floor(F.col("_metadata.row_index") / PART_ROWS)
+    return files.withColumn("part", F.hash("_metadata.file_path", stretch))
+
+
 def encode(docs: DataFrame, model_file: str, common_units: int = COMMON_UNITS) -> DataFrame:
-    """``doc_id, text, ids`` of every row of ``doc_id, text``."""
+    """``doc_id, text, ids`` of every row of ``doc_id, text``. Rows without a ``part`` (:func:`with_parts`) are written to files first."""
     spark = docs.sparkSession
     ship_package(spark)
     model, folder = PieceModel(model_file), new_run_dir(spark, "pieces")
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    docs = docs.withColumn("key", F.xxhash64("text"))  # texts that share a key by chance share each other's units, which does no harm
-    each = docs.select("key", F.explode(units(F.col("text"))).alias("unit")).where(F.char_length("unit") <= LONGEST)
-    counted = spark.read.parquet(write_table(each.groupBy("unit").agg(F.count("*").alias("n")), f"{folder}/units"))
+    if "part" not in docs.columns:
+        docs = with_parts(spark.read.parquet(write_table(docs.select("doc_id", "text"), f"{folder}/texts")))
+    text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text, "part")
     # Lattices take some 50 times the room of their units, so these go to more partitions than others.
-    spread = counted.select("unit").repartition(8 * int(spark.conf.get("spark.sql.shuffle.partitions")), "unit")
-    coded = spark.read.parquet(write_table(encode_units(spread, model), f"{folder}/ids"))
-    common = counted.orderBy(F.desc("n"), "unit").limit(common_units).select("unit")
-    common = spark.read.parquet(write_table(coded.join(F.broadcast(common), "unit", "left_semi"), f"{folder}/common"))
-    rare = each.join(F.broadcast(common.select("unit")), "unit", "left_anti").distinct()
-    rare = rare.join(coded, "unit").groupBy("key").agg(F.collect_list("unit").alias("units"), F.collect_list("ids").alias("unit_ids"))
-    table = common.toArrow()
-    shared = spark.sparkContext.broadcast((model.data, table.column("unit").combine_chunks(), table.column("ids").combine_chunks()))
-    held: dict[str, object] = {}
+    spread = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    found = docs.select("part", "text").mapInArrow(units_of_parts, "part int, unit string").repartition(spread, "unit")
+    coded = encode_units(found.groupBy("unit").agg(F.collect_set("part").alias("parts")), model)
+    coded = spark.read.parquet(write_table(coded, f"{folder}/units"))
+    common = coded.select("unit", F.size("parts").alias("n")).orderBy(F.desc("n"), "unit").limit(common_units).select("unit")
+    common = write_table(coded.join(F.broadcast(common), "unit", "left_semi").select("unit", "ids"), f"{folder}/common")
+    rare = coded.join(F.broadcast(spark.read.parquet(common).select("unit")), "unit", "left_anti")
+    rare = rare.select(F.explode("parts").alias("part"), "unit", "ids").repartition("part")
+    rare.write.partitionBy("part").parquet(f"{folder}/rare")
+    shared = spark.sparkContext.broadcast(model.data)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not held:
-            from sentencepiece import SentencePieceProcessor
-
-            data, names, ids = shared.value
-            held["library"] = SentencePieceProcessor(model_proto=data)
-            values, ends = ids.flatten().to_numpy().astype(np.uint32), np.cumsum(ids.value_lengths().to_numpy()).tolist()
-            held["common"] = {u: values[b:e].tobytes() for u, b, e in zip(names.to_pylist(), [0, *ends], ends)}
-        common, library = held["common"], held["library"]
-
-        def long_unit(unit: str) -> bytes:
-            """Ids of a unit in no table. The library puts a space before every text, so one of the unit's own is left out."""
-            if unit.startswith(SPACE):
-                return np.array(library.encode(unit[1:].replace(SPACE, " ")) or library.encode(" ")[:1], np.uint32).tobytes()
-            return np.array(library.encode(f"\n{unit}")[2:], np.uint32).tobytes()
-
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                own = zip(part.column("units").flatten().to_pylist(), part.column("unit_ids").flatten().to_pylist())
-                rare = {u: np.array(i, np.uint32).tobytes() for u, i in own}
-                words, sizes = text_parts(part.column("text"))
-                words = words.dictionary_encode()
-                ids = [
-                    b"".join([common.get(u) or rare.get(u) or long_unit(u) for u in regex.findall(UNIT, SPACE + w.replace(" ", SPACE))])
-                    for w in words.dictionary.to_pylist()
-                ]
-                ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)) // 4)
-                distinct = pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), np.frombuffer(b"".join(ids), np.int32))
-                placed = distinct.take(words.indices)
-                ends = placed.offsets.to_numpy()[np.concatenate([[0], np.cumsum(sizes)])]
-                placed = pa.ListArray.from_arrays(ends, placed.values)
-                yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "text": part.column("text"), "ids": placed})
-
-    return docs.join(rare, "key", "left").select("doc_id", "text", "units", "unit_ids").mapInArrow(place, "doc_id long, text string, ids array<int>")
+        from sentencepiece import SentencePieceProcessor
+
+        library, everywhere, now = SentencePieceProcessor(model_proto=shared.value), unit_table(common), None
+        for part, rows in by_part(batches):
+            if part != now:
+                now, known, here = part, {}, {}  # ids of the part's words, and of the units that only some parts have
+                here = unit_table(f"{folder}/rare/part={part}")
+            words, sizes = text_parts(rows.column("text"))
+            words = words.dictionary_encode()
+            distinct = words.dictionary.to_pylist()
+            for word in distinct:
+                if word not in known:
+                    known[word] = b"".join([everywhere.get(u) or here.get(u) or long_unit(library, u) for u in units(word)])
+            ids = [known[word] for word in distinct]
+            ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)) // 4)
+            lists = pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), np.frombuffer(b"".join(ids), np.int32))
+            placed = lists.take(words.indices)
+            ends = placed.offsets.to_numpy()[np.concatenate([[0], np.cumsum(sizes)])]
+            placed = pa.ListArray.from_arrays(ends, placed.values)
+            yield pa.RecordBatch.from_pydict({"doc_id": rows.column("doc_id"), "text": rows.column("text"), "ids": placed})
+
+    return docs.mapInArrow(place, "doc_id long, text string, ids array<int>")
 
 
 def decoded(spark: SparkSession, model_file: str) -> Callable[[str], Column]:
@@ -209,7 +265,7 @@ def decoded(spark: SparkSession, model_file: str) -> Callable[[str], Column]:
         from sentencepiece import SentencePieceProcessor
 
         library = SentencePieceProcessor(model_proto=shared.value)
-        return pa.array([library.decode(i.as_py()) if i.is_valid else None for i in ids], pa.string())
+        return pa.array([library.decode(i.values.to_numpy().tolist()) if i.is_valid else None for i in ids], pa.string())
 
     return text
 
@@ -222,7 +278,8 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """The ids of every document's whole text, the digest of the text they decode to, and whether it is the document's."""
     file = tokenizer_file("piece_bpe_32k.model")
-    rows = encode(read(spark, root, "documents", "doc_id", "text"), file).withColumn("decoded", decoded(spark, file)("ids"))
+    docs = with_parts(read(spark, root, "documents", "doc_id", "text"))
+    rows = encode(docs, file).withColumn("decoded", decoded(spark, file)("ids"))
     return rows.select(
         "doc_id", "ids", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"), (F.col("decoded") == F.col("text")).alias("same_text")
     )

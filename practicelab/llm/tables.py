@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,3 +55,11 @@ def open_file(uri: str):
     """Open a file for random access at a local path or URI."""
     store, path = fs.FileSystem.from_uri(uri)
     return store.open_input_file(path)
+
+
+def read_files(uri: str, columns: list[str]) -> pa.Table:
+    """The rows of the Parquet files in a folder at a local path or URI; none if there is no such folder."""
+    store, path = fs.FileSystem.from_uri(uri)
+    files = [f.path for f in store.get_file_info(fs.FileSelector(path, allow_not_found=True)) if f.path.endswith(".parquet")]
+    tables = [pq.ParquetFile(store.open_input_file(f)).read(columns) for f in files]
+    return pa.concat_tables(tables) if tables else pa.table({})

@@ -88,6 +88,17 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark):
     assert texts == sorted((str(i), (t or "").replace("▁", " ")) for i, t in odd_documents())
 
 
+def test_texts_are_encoded_part_by_part_where_they_are(spark, monkeypatch):
+    from sentencepiece import SentencePieceProcessor
+
+    monkeypatch.setattr(pieces, "PART_ROWS", 3)
+    model = tokenizer_file("piece_bpe_32k.model")
+    encoded = pieces.encode(documents(spark), model, common_units=3)
+    library = SentencePieceProcessor(model_file=model)
+    assert sorted((str(r.doc_id), r.ids) for r in encoded.collect()) == sorted((str(i), library.encode(t or "")) for i, t in odd_documents())
+    assert "Exchange" not in encoded._jdf.queryExecution().executedPlan().toString()
+
+
 def test_every_document_is_decoded_again(spark, tmp_path):
     documents(spark).write.parquet(f"{tmp_path}/documents.parquet")
     rows = pieces.encoded_documents(spark, str(tmp_path)).collect()

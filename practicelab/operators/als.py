@@ -9,14 +9,16 @@ come back exactly.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -30,6 +32,8 @@ RANK, MAX_ITER, REG_PARAM, ALPHA = 50, 15, 0.01, 1.0
 BLOCKS = 32
 #: Users or questions whose factors are compared at a time.
 BLOCK_ROWS = 4096
+#: Seconds between two removals of shuffle files while a model is fitted.
+CLEAN_EVERY = 5.0
 
 
 def _dictionary(outcomes: DataFrame, column: str, kind: str) -> DataFrame:
@@ -58,6 +62,28 @@ class FactorModel:
     questions: DataFrame
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession, every: float = CLEAN_EVERY) -> Iterator[None]:
+    """Frees the disk of finished shuffles ``every`` so many seconds.
+
+    Spark removes a shuffle's files once its driver has collected the last reference to it,
+    which by itself may take half an hour; each of a model's iterations ships all factors.
+    """
+    done = threading.Event()
+
+    def clean() -> None:
+        while not done.wait(every):
+            spark.sparkContext._jvm.System.gc()
+
+    cleaner = threading.Thread(target=clean, daemon=True)
+    cleaner.start()
+    try:
+        yield
+    finally:
+        done.set()
+        cleaner.join()
+
+
 def fit_als(ratings: DataFrame, users: DataFrame, questions: DataFrame, seed: int = 42, blocks: int = BLOCKS) -> FactorModel:
     """Fit implicit ALS (rank 50, 15 iterations, regParam 0.01, alpha 1.0) on ``userId, questionId, rating``.
 
@@ -74,9 +100,10 @@ def fit_als(ratings: DataFrame, users: DataFrame, questions: DataFrame, seed: in
     als = ALS(
         rank=RANK, maxIter=MAX_ITER, regParam=REG_PARAM, alpha=ALPHA, implicitPrefs=True,
         userCol="u", itemCol="q", ratingCol="rating", coldStartStrategy="drop", seed=seed,
-        numUserBlocks=blocks, numItemBlocks=blocks, checkpointInterval=5,
+        numUserBlocks=blocks, numItemBlocks=blocks, checkpointInterval=1,  # what a checkpoint replaces can be removed
     )
-    return FactorModel(als.fit(coded), users, questions)
+    with shuffles_removed(ratings.sparkSession):
+        return FactorModel(als.fit(coded), users, questions)
 
 
 def factors(fm: FactorModel) -> DataFrame:

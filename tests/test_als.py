@@ -1,5 +1,7 @@
 """Factor model: exact 64-bit ids, per-user limits, scores as factor products, planted groups."""
 
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -78,3 +80,20 @@ def test_unsolved_picks_of_a_user_who_solved_most(spark):
     for u, own in got.items():
         best = sorted((float(factors["user", u] @ factors["question", q]) for q in range(40) if (u, q) not in solved), reverse=True)[:3]
         assert np.allclose(sorted((s for s, _ in own), reverse=True), best, atol=1e-5) and not {(u, q) for _, q in own} & solved
+
+
+def test_files_of_finished_shuffles_are_removed_while_a_model_is_fitted(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled() -> set[str]:
+        return {name for name in str(disk.getAllFiles().mkString(" ")).split() if "shuffle_" in name}
+
+    before = shuffled()
+    spark.range(100).repartition(3).write.format("noop").mode("overwrite").save()
+    finished = shuffled() - before
+    assert finished
+    with A.shuffles_removed(spark, every=0.2):
+        deadline = time.monotonic() + 30
+        while finished & shuffled() and time.monotonic() < deadline:
+            time.sleep(0.2)
+    assert not finished & shuffled()

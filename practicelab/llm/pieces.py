@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -184,15 +185,26 @@ def units_of_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield table()
 
 
-def unit_table(folder: str) -> dict[str, bytes]:
-    """The ids of the units in a folder's files."""
-    table: dict[str, bytes] = {}
-    for batch in read_files(folder, ["unit", "ids"]).to_batches():
-        ids = batch.column("ids")
-        ends = (4 * np.cumsum(pc.list_value_length(ids).to_numpy())).tolist()
-        data = ids.flatten().to_numpy().astype(np.uint32).tobytes()
-        table.update(zip(batch.column("unit").to_pylist(), [data[b:e] for b, e in zip([0, *ends], ends)]))
-    return table
+def unit_table(*folders: str) -> tuple[pa.Array, pa.ListArray]:
+    """The units in the folders' files, and their ids. Arrow's arrays take a tenth of the room of a dictionary."""
+    columns = pa.schema({"unit": pa.string(), "ids": pa.list_(pa.int32())})
+    tables = [read_files(f, columns.names) for f in folders]
+    found = pa.concat_tables([columns.empty_table(), *[t.cast(columns) for t in tables if t.num_rows]]).combine_chunks()
+    return pa.concat_arrays(found["unit"].chunks or [pa.array([], pa.string())]), pa.concat_arrays(found["ids"].chunks or [pa.array([], columns.field("ids").type)])
+
+
+def word_ids(words: list[str], known: pa.Array, ids: pa.ListArray, library) -> pa.ListArray:
+    """The ids of each word, from those of its units."""
+    own = [units(w) for w in words]
+    ends = np.cumsum([0, *map(len, own)])
+    parts = pa.array(chain.from_iterable(own), pa.string())
+    place = pc.index_in(parts, value_set=known)
+    if place.null_count:
+        absent = parts.filter(place.is_null()).to_pylist()
+        ids = pa.concat_arrays([ids, pa.array([np.frombuffer(long_unit(library, u), np.int32) for u in absent], ids.type)])
+        place = pc.replace_with_mask(place, place.is_null(), pa.array(np.arange(len(ids) - len(absent), len(ids)), pa.int32()))
+    found = ids.take(place)
+    return pa.ListArray.from_arrays(pa.array(found.offsets.to_numpy()[ends], pa.int32()), found.values)
 
 
 def long_unit(library, unit: str) -> bytes:
@@ -234,20 +246,13 @@ def encode(docs: DataFrame, model_file: str, common_units: int = COMMON_UNITS) -
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from sentencepiece import SentencePieceProcessor
 
-        library, everywhere, now = SentencePieceProcessor(model_proto=shared.value), unit_table(common), None
+        library, now = SentencePieceProcessor(model_proto=shared.value), None
         for part, rows in by_part(batches):
             if part != now:
-                now, known, here = part, {}, {}  # ids of the part's words, and of the units that only some parts have
-                here = unit_table(f"{folder}/rare/part={part}")
+                now, (known, known_ids) = part, unit_table(common, f"{folder}/rare/part={part}")
             words, sizes = text_parts(rows.column("text"))
             words = words.dictionary_encode()
-            distinct = words.dictionary.to_pylist()
-            for word in distinct:
-                if word not in known:
-                    known[word] = b"".join([everywhere.get(u) or here.get(u) or long_unit(library, u) for u in units(word)])
-            ids = [known[word] for word in distinct]
-            ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)) // 4)
-            lists = pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), np.frombuffer(b"".join(ids), np.int32))
+            lists = word_ids(words.dictionary.to_pylist(), known, known_ids, library)
             placed = lists.take(words.indices)
             ends = placed.offsets.to_numpy()[np.concatenate([[0], np.cumsum(sizes)])]
             placed = pa.ListArray.from_arrays(ends, placed.values)

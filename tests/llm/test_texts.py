@@ -8,6 +8,8 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -216,3 +218,11 @@ def test_empty_tables_give_no_rows(spark):
     assert fingerprint.compare_with_edits(empty).count() == 0
     assert pieces.encode(empty, model).count() == 0
     assert os.path.exists(model)
+
+
+def test_ids_of_units_are_kept_in_little_room(tmp_path):
+    names = [f"{pieces.SPACE}w{chr(97 + n % 26)}{chr(97 + n // 26 % 26)}{chr(97 + n // 676)}" for n in range(10_000)]
+    pq.write_table(pa.table({"unit": names, "ids": pa.array([[n, n + 1] for n in range(10_000)], pa.list_(pa.int32()))}), tmp_path / "units.parquet")
+    known, ids = pieces.unit_table(str(tmp_path), str(tmp_path / "none"))
+    assert known.nbytes + ids.nbytes < 40 * len(names)
+    assert pieces.word_ids([names[7][1:], names[3][1:], names[7][1:]], known, ids, None).to_pylist() == [[7, 8], [3, 4], [7, 8]]

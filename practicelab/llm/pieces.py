@@ -183,6 +183,7 @@ def units_of_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for word in new:
             found.update(units(word))
     yield table()
+    pa.default_memory_pool().release_unused()  # the worker stays
 
 
 def unit_table(*folders: str) -> tuple[pa.Array, pa.ListArray]:
@@ -222,8 +223,17 @@ def with_parts(files: DataFrame) -> DataFrame:
     return files.withColumn("part", F.hash("_metadata.file_path", stretch))
 
 
-def encode(docs: DataFrame, model_file: str, common_units: int = COMMON_UNITS) -> DataFrame:
-    """``doc_id, text, ids`` of every row of ``doc_id, text``. Rows without a ``part`` (:func:`with_parts`) are written to files first."""
+def texts_of(library, ids: pa.ListArray) -> pa.Array:
+    """The text of each list of ids; null ids give a null text."""
+    return pa.array((library.decode(i.values.to_numpy().tolist()) if i.is_valid else None for i in ids), pa.string())
+
+
+def encode(docs: DataFrame, model_file: str, common_units: int = COMMON_UNITS, read_back: bool = False) -> DataFrame:
+    """``doc_id, text, ids`` of every row of ``doc_id, text``. Rows without a ``part`` (:func:`with_parts`) are written to files first.
+
+    With ``read_back`` also ``decoded``, the text of the ids, made by the same Python workers: a
+    second step would have workers of its own beside them.
+    """
     spark = docs.sparkSession
     ship_package(spark)
     model, folder = PieceModel(model_file), new_run_dir(spark, "pieces")
@@ -256,9 +266,11 @@ def encode(docs: DataFrame, model_file: str, common_units: int = COMMON_UNITS) -
             placed = lists.take(words.indices)
             ends = placed.offsets.to_numpy()[np.concatenate([[0], np.cumsum(sizes)])]
             placed = pa.ListArray.from_arrays(ends, placed.values)
-            yield pa.RecordBatch.from_pydict({"doc_id": rows.column("doc_id"), "text": rows.column("text"), "ids": placed})
+            columns = {"doc_id": rows.column("doc_id"), "text": rows.column("text"), "ids": placed}
+            yield pa.RecordBatch.from_pydict(columns | ({"decoded": texts_of(library, placed)} if read_back else {}))
+        pa.default_memory_pool().release_unused()  # the worker stays
 
-    return docs.mapInArrow(place, "doc_id long, text string, ids array<int>")
+    return docs.mapInArrow(place, "doc_id long, text string, ids array<int>" + ", decoded string" * read_back)
 
 
 def decoded(spark: SparkSession, model_file: str) -> Callable[[str], Column]:
@@ -269,8 +281,7 @@ def decoded(spark: SparkSession, model_file: str) -> Callable[[str], Column]:
     def text(ids: pa.Array) -> pa.Array:
         from sentencepiece import SentencePieceProcessor
 
-        library = SentencePieceProcessor(model_proto=shared.value)
-        return pa.array([library.decode(i.values.to_numpy().tolist()) if i.is_valid else None for i in ids], pa.string())
+        return texts_of(SentencePieceProcessor(model_proto=shared.value), ids)
 
     return text
 
@@ -284,7 +295,6 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """The ids of every document's whole text, the digest of the text they decode to, and whether it is the document's."""
     file = tokenizer_file("piece_bpe_32k.model")
     docs = with_parts(read(spark, root, "documents", "doc_id", "text"))
-    rows = encode(docs, file).withColumn("decoded", decoded(spark, file)("ids"))
-    return rows.select(
+    return encode(docs, file, read_back=True).select(
         "doc_id", "ids", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"), (F.col("decoded") == F.col("text")).alias("same_text")
     )

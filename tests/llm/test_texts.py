@@ -103,7 +103,10 @@ def test_texts_are_encoded_part_by_part_where_they_are(spark, monkeypatch):
 
 def test_every_document_is_decoded_again(spark, tmp_path):
     documents(spark).write.parquet(f"{tmp_path}/documents.parquet")
-    rows = pieces.encoded_documents(spark, str(tmp_path)).collect()
+    encoded = pieces.encoded_documents(spark, str(tmp_path))
+    plan = encoded._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "EvalPython" not in plan  # one set of Python workers encodes and decodes
+    rows = encoded.collect()
     texts = [(str(i), t or "", (t or "").replace("▁", " ")) for i, t in odd_documents()]
     want = sorted((i, hashlib.sha256(back.encode()).hexdigest(), back == t) for i, t, back in texts)
     assert sorted((str(r.doc_id), r.decoded_sha256, r.same_text) for r in rows) == want

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from practicelab.operators import als as A
 from practicelab.operators import lists as L
 from practicelab.operators import outcomes as O
-from practicelab.plans.recommend import content_from_outcomes, tag_from_outcomes
+from practicelab.operators.tags import Ranking
+from practicelab.plans.recommend import content_ranking, tag_ranking
 from practicelab.sources.publish import new_run_dir, publish, published_table, read_published, write_outputs, write_table
 from practicelab.sources.tables import read_table
 
@@ -60,13 +61,14 @@ def als_recommend_unsolved(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(write_table(A.recommend_unsolved(fm, solved, 10), f"{run_dir}/als"))
 
 
-def write_blended(spark: SparkSession, outs: DataFrame, questions: DataFrame, run_dir: str) -> dict[str, str]:
+def write_blended(spark: SparkSession, outs: DataFrame, content: Ranking, run_dir: str) -> dict[str, str]:
     """ALS picks, content picks and their blend, ten per user, from written outcomes; returns the paths.
 
-    The model is fitted once; each stage reads the previous stage's written output.
+    The model is fitted once; each stage reads the previous stage's written output. Of content
+    picks with equal scores, only those that can get into a list are written.
     """
     als_path = write_table(A.recommend(_model(spark, outs, run_dir), 10), f"{run_dir}/als")
-    content_path = write_table(content_from_outcomes(outs, questions), f"{run_dir}/content")
+    content_path = write_table(content.questions("contentScore", first=10), f"{run_dir}/content")
     blended = L.top_positions(
         L.blend_max(spark.read.parquet(als_path), spark.read.parquet(content_path)), "finalScore", 10
     ).select("userId", "questionId", "finalScore", F.col("position").cast("int").alias("position"))
@@ -81,7 +83,8 @@ def run_hybrid_recommend_job(
     The lists replace those at ``target`` when the new version commits.
     """
     run_dir = run_dir or new_run_dir(spark, "hybrid_recommend_job")
-    paths = write_blended(spark, _outcomes(spark, root, run_dir), read_table(spark, root, "question"), run_dir)
+    outs = _outcomes(spark, root, run_dir)
+    paths = write_blended(spark, outs, content_ranking(outs, read_table(spark, root, "question")), run_dir)
     lists = L.pack_scored_lists(spark.read.parquet(paths["final"]))
     return paths | {"published": publish(lists, target or published_table(spark, "question_recommendations"))}
 
@@ -145,7 +148,7 @@ def recommender_backtest(spark: SparkSession, root: str, cutoff: str = CUTOFF) -
     at = F.to_timestamp(F.lit(cutoff))
     outs = _outcomes(spark, root, run_dir)
     past = outs.where(F.col("createTime") < at)
-    paths = write_blended(spark, past, questions, run_dir)
-    paths["tag"] = write_table(tag_from_outcomes(past, questions), f"{run_dir}/tag")
-    listed = {method: spark.read.parquet(paths[name]) for method, name in (("tag", "tag"), ("content", "content"), ("hybrid", "final"))}
-    return L.list_accuracy(listed, O.first_solved_from(outs, at))
+    tag, content = tag_ranking(past, questions), content_ranking(past, questions)
+    blended = spark.read.parquet(write_blended(spark, past, content, run_dir)["final"])
+    later = spark.read.parquet(write_table(O.first_solved_from(outs, at), f"{run_dir}/solved_later"))
+    return L.list_accuracy({"tag": tag.hits(later), "content": content.hits(later), "hybrid": L.hits(blended, later)}, later)

@@ -25,6 +25,10 @@ def test_hybrid_job_laws_and_read_back(spark, data_dir, tmp_path):
     assert final.join(sources, ["userId", "questionId"], "left_anti").count() == 0
     below = final.join(content, ["userId", "questionId"]).filter(F.col("finalScore") < F.col("contentScore") - 1e-9)
     assert below.count() == 0
+    # Content picks that are left out for equal ones with smaller ids change no list.
+    every = recommend.content_recommend(spark, root)
+    best = L.top_positions(L.blend_max(als, every), "finalScore").select("userId", "questionId", "finalScore", "position")
+    assert sorted(map(tuple, best.collect())) == sorted(map(tuple, final.collect()))
     # The published lists read back to the same questions, in position order.
     published = read_published(spark, str(tmp_path / "question_recommendations"))
     users = read_table(spark, root, "oj_user")
